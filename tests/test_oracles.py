@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.helpers import assert_same_rows, duck_rows, spark_rows
-from wifiscope.operators import cleaning, metrics
+from wifiscope.operators import cleaning, documents, metrics, quality
 from wifiscope.plans import jobs
 
 CASES = {
@@ -31,6 +31,19 @@ CASES = {
     "signal_stats": (jobs.signal_stats, metrics.SIGNAL_STATS_SQL),
     "ssid_bssid_counts": (jobs.ssid_bssid_counts, metrics.SSID_BSSID_COUNTS_SQL),
     "gold_network_metrics": (jobs.gold_network_metrics, metrics.GOLD_NETWORK_METRICS_SQL),
+    "recent_scans": (jobs.recent_scans, documents.RECENT_SCANS_SQL),
+    "bronze_table_counts": (jobs.bronze_table_counts, documents.BRONZE_TABLE_COUNTS_SQL),
+    "scan_networks_nested": (jobs.scan_networks_nested, documents.SCAN_NETWORKS_NESTED_SQL),
+    "scan_stations_nested": (jobs.scan_stations_nested, documents.SCAN_STATIONS_NESTED_SQL),
+    "scan_documents": (jobs.scan_documents, documents.SCAN_DOCUMENTS_SQL),
+    "orphan_readings": (jobs.orphan_readings, quality.ORPHAN_READINGS_SQL),
+    "childless_scans": (jobs.childless_scans, quality.CHILDLESS_SCANS_SQL),
+    "child_time_mismatch": (jobs.child_time_mismatch, quality.CHILD_TIME_MISMATCH_SQL),
+    "late_scans": (jobs.late_scans, quality.LATE_SCANS_SQL),
+    "resent_payloads": (jobs.resent_payloads, quality.RESENT_PAYLOADS_SQL),
+    "replayed_rows": (jobs.replayed_rows, quality.REPLAYED_ROWS_SQL),
+    "scan_reading_quality": (jobs.scan_reading_quality, quality.SCAN_READING_QUALITY_SQL),
+    "address_spelling_variants": (jobs.address_spelling_variants, quality.ADDRESS_SPELLING_VARIANTS_SQL),
 }
 
 

@@ -18,7 +18,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from wifiscope import schemas
-from wifiscope.operators import cleaning, metrics
+from wifiscope.operators import cleaning, documents, metrics, quality
 from wifiscope.session import fresh_run_dir, use_utc
 from wifiscope.sources.bronze import read_bronze_table
 from wifiscope.sources.tables import read_table, replace_table
@@ -159,3 +159,79 @@ def gold_network_metrics(spark: SparkSession, root: str, output_root: str | None
     silver_path = store_silver_networks(spark, root, out)
     gold_path = store_gold_network_metrics(spark, silver_path, out)
     return read_table(spark, gold_path, schemas.GOLD_NETWORK_METRICS)
+
+
+# ------------------------------------------------------------- documents
+
+
+def recent_scans(spark: SparkSession, root: str, as_of: dt.datetime | str = REPLAY_AS_OF) -> DataFrame:
+    """Scans in the 30-minute lookback before ``as_of`` (no upper bound)."""
+    return documents.recent_scans(_scans(spark, root), as_of)
+
+
+def bronze_table_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Census of stored readings and scans."""
+    return documents.bronze_table_counts(_scans(spark, root), _networks(spark, root), _stations(spark, root))
+
+
+def scan_networks_nested(spark: SparkSession, root: str) -> DataFrame:
+    """Every scan with its distinct raw access-point readings as one array."""
+    return documents.attach_networks(_scans(spark, root), _networks(spark, root))
+
+
+def scan_stations_nested(spark: SparkSession, root: str) -> DataFrame:
+    """Every scan with its distinct raw client-device readings as one array."""
+    return documents.attach_stations(_scans(spark, root), _stations(spark, root))
+
+
+def scan_documents(spark: SparkSession, root: str, as_of: dt.datetime | str = REPLAY_AS_OF) -> DataFrame:
+    """Documents of the scans in the lookback before ``as_of``, newest first."""
+    return documents.scan_documents(_scans(spark, root), _networks(spark, root), _stations(spark, root), as_of)
+
+
+def scan_documents_json(spark: SparkSession, root: str, as_of: dt.datetime | str = REPLAY_AS_OF) -> DataFrame:
+    """Each recent scan document as one JSON text."""
+    return documents.scan_documents_json(scan_documents(spark, root, as_of))
+
+
+# --------------------------------------------------------------- quality
+
+
+def orphan_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Child readings whose parent scan is missing."""
+    return quality.orphan_readings(_scans(spark, root), _networks(spark, root), _stations(spark, root))
+
+
+def childless_scans(spark: SparkSession, root: str) -> DataFrame:
+    """Scans without any child reading."""
+    return quality.childless_scans(_scans(spark, root), _networks(spark, root), _stations(spark, root))
+
+
+def child_time_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Child readings whose time differs from their scan's time."""
+    return quality.child_time_mismatch(_scans(spark, root), _networks(spark, root), _stations(spark, root))
+
+
+def late_scans(spark: SparkSession, root: str) -> DataFrame:
+    """Scans that arrived too late for a 30-minute lookback run."""
+    return quality.late_scans(_scans(spark, root))
+
+
+def resent_payloads(spark: SparkSession, root: str) -> DataFrame:
+    """Payloads stored more than once as separate scans."""
+    return quality.resent_payloads(_scans(spark, root))
+
+
+def replayed_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Child rows stored more than once under one id."""
+    return quality.replayed_rows(_networks(spark, root), _stations(spark, root))
+
+
+def scan_reading_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Per-scan data-quality profile."""
+    return quality.scan_reading_quality(_scans(spark, root), _networks(spark, root), _stations(spark, root))
+
+
+def address_spelling_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Access points reported under several spellings within one scan."""
+    return quality.address_spelling_variants(_networks(spark, root))
