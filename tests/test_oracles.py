@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.helpers import assert_same_rows, duck_rows, spark_rows
-from wifiscope.operators import cleaning, documents, metrics, quality
+from wifiscope.operators import cleaning, documents, inventory, metrics, quality, sensors, twins
 from wifiscope.plans import jobs
 
 CASES = {
@@ -44,6 +44,20 @@ CASES = {
     "replayed_rows": (jobs.replayed_rows, quality.REPLAYED_ROWS_SQL),
     "scan_reading_quality": (jobs.scan_reading_quality, quality.SCAN_READING_QUALITY_SQL),
     "address_spelling_variants": (jobs.address_spelling_variants, quality.ADDRESS_SPELLING_VARIANTS_SQL),
+    "evil_twin_windows": (jobs.evil_twin_windows, twins.EVIL_TWIN_WINDOWS_SQL),
+    "encryption_mismatch_twins": (jobs.encryption_mismatch_twins, twins.ENCRYPTION_MISMATCH_TWINS_SQL),
+    "twin_episodes": (jobs.twin_episodes, twins.TWIN_EPISODES_SQL),
+    "new_bssid_for_known_ssid": (jobs.new_bssid_for_known_ssid, twins.NEW_BSSID_FOR_KNOWN_SSID_SQL),
+    "bssid_attribute_changes": (jobs.bssid_attribute_changes, twins.BSSID_ATTRIBUTE_CHANGES_SQL),
+    "window_security_summary": (jobs.window_security_summary, twins.WINDOW_SECURITY_SUMMARY_SQL),
+    "access_point_inventory": (jobs.access_point_inventory, inventory.ACCESS_POINT_INVENTORY_SQL),
+    "channel_occupancy": (jobs.channel_occupancy, inventory.CHANNEL_OCCUPANCY_SQL),
+    "top_ssids_daily": (jobs.top_ssids_daily, inventory.TOP_SSIDS_DAILY_SQL),
+    "sensor_activity": (jobs.sensor_activity, sensors.SENSOR_ACTIVITY_SQL),
+    "sensor_silence_gaps": (jobs.sensor_silence_gaps, sensors.SENSOR_SILENCE_GAPS_SQL),
+    "strongest_ap_per_sensor": (jobs.strongest_ap_per_sensor, sensors.STRONGEST_AP_PER_SENSOR_SQL),
+    "station_window_counts": (jobs.station_window_counts, sensors.STATION_WINDOW_COUNTS_SQL),
+    "station_presence_sessions": (jobs.station_presence_sessions, sensors.STATION_PRESENCE_SESSIONS_SQL),
 }
 
 

@@ -18,7 +18,16 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from wifiscope import schemas
-from wifiscope.operators import cleaning, documents, metrics, quality
+from wifiscope.operators import (
+    approx,
+    cleaning,
+    documents,
+    inventory,
+    metrics,
+    quality,
+    sensors,
+    twins,
+)
 from wifiscope.session import fresh_run_dir, use_utc
 from wifiscope.sources.bronze import read_bronze_table
 from wifiscope.sources.tables import read_table, replace_table
@@ -235,3 +244,117 @@ def scan_reading_quality(spark: SparkSession, root: str) -> DataFrame:
 def address_spelling_variants(spark: SparkSession, root: str) -> DataFrame:
     """Access points reported under several spellings within one scan."""
     return quality.address_spelling_variants(_networks(spark, root))
+
+
+# ----------------------------------------------------------------- twins
+
+
+def _silver_n(spark: SparkSession, root: str) -> DataFrame:
+    return cleaning.silver_networks(_networks(spark, root))
+
+
+def _silver_s(spark: SparkSession, root: str) -> DataFrame:
+    return cleaning.silver_stations(_stations(spark, root))
+
+
+def _gold(spark: SparkSession, root: str) -> DataFrame:
+    return metrics.gold_network_metrics(_silver_n(spark, root))
+
+
+def evil_twin_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Names announced by several access points per half hour, with the addresses."""
+    return twins.evil_twin_windows(_gold(spark, root))
+
+
+def encryption_mismatch_twins(spark: SparkSession, root: str) -> DataFrame:
+    """Names heard from an open and a different secured access point in one half hour."""
+    return twins.encryption_mismatch_twins(_gold(spark, root))
+
+
+def twin_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of consecutive flagged half hours per name."""
+    return twins.twin_episodes(twins.evil_twin_windows(_gold(spark, root)))
+
+
+def new_bssid_for_known_ssid(spark: SparkSession, root: str) -> DataFrame:
+    """Access points that start announcing an already known name."""
+    return twins.new_bssid_for_known_ssid(_gold(spark, root))
+
+
+def bssid_attribute_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Access points changing name, channel or security mode within a half hour."""
+    return twins.bssid_attribute_changes(_silver_n(spark, root))
+
+
+def window_security_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Fleet security dashboard per half hour."""
+    return twins.window_security_summary(_gold(spark, root))
+
+
+# ------------------------------------------------------------- inventory
+
+
+def access_point_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """One row per access point over all history."""
+    return inventory.access_point_inventory(_silver_n(spark, root))
+
+
+def channel_occupancy(spark: SparkSession, root: str) -> DataFrame:
+    """Channel crowding per half hour."""
+    return inventory.channel_occupancy(_silver_n(spark, root))
+
+
+def top_ssids_daily(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most-heard names per day."""
+    return inventory.top_ssids_daily(_silver_n(spark, root))
+
+
+# --------------------------------------------------------------- sensors
+
+
+def sensor_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Daily scans and child readings per sensor."""
+    return sensors.sensor_activity(_scans(spark, root), _networks(spark, root), _stations(spark, root))
+
+
+def sensor_silence_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Periods of more than 30 minutes without a scan, per sensor."""
+    return sensors.sensor_silence_gaps(_scans(spark, root))
+
+
+def strongest_ap_per_sensor(spark: SparkSession, root: str) -> DataFrame:
+    """Best-heard access point per sensor and half hour."""
+    return sensors.strongest_ap_per_sensor(_scans(spark, root), _silver_n(spark, root))
+
+
+def station_window_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct and private client devices per sensor and half hour."""
+    return sensors.station_window_counts(_scans(spark, root), _silver_s(spark, root))
+
+
+def station_presence_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Presence sessions of client devices near each sensor."""
+    return sensors.station_presence_sessions(_scans(spark, root), _silver_s(spark, root))
+
+
+# ---------------------------------------------------------------- approx
+
+
+def approx_station_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct client devices per sensor and half hour."""
+    return approx.approx_station_counts(_scans(spark, root), _silver_s(spark, root))
+
+
+def approx_twin_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct access points per name and half hour."""
+    return approx.approx_twin_counts(_silver_n(spark, root))
+
+
+def approx_rssi_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate signal median and 90th percentile per access point and half hour."""
+    return approx.approx_rssi_quantiles(_silver_n(spark, root))
+
+
+def approx_daily_distinct_addresses(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct access points and client devices per day."""
+    return approx.approx_daily_distinct_addresses(_silver_n(spark, root), _silver_s(spark, root))
