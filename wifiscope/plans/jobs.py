@@ -28,8 +28,9 @@ from wifiscope.operators import (
     sensors,
     twins,
 )
+from wifiscope.plans import archive, partitions, refresh
 from wifiscope.session import fresh_run_dir, use_utc
-from wifiscope.sources.bronze import read_bronze_table
+from wifiscope.sources.bronze import Bronze, load_bronze, read_bronze_table
 from wifiscope.sources.tables import read_table, replace_table
 
 # Run time used when replaying a stored bronze snapshot without an explicit one.
@@ -358,3 +359,49 @@ def approx_rssi_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def approx_daily_distinct_addresses(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct access points and client devices per day."""
     return approx.approx_daily_distinct_addresses(_silver_n(spark, root), _silver_s(spark, root))
+
+
+# --------------------------------------------------------------- archive
+
+
+def _bronze(spark: SparkSession, root: str) -> Bronze:
+    return load_bronze(use_utc(spark), root)
+
+
+def archive_scans(
+    spark: SparkSession, root: str, as_of: dt.datetime | str = REPLAY_AS_OF, output_root: str | None = None
+) -> DataFrame:
+    """Archive the recent documents under the run's key; report count and key."""
+    b = _bronze(spark, root)
+    out = _out(spark, output_root, "archive")
+    return archive.archive_scans(spark, b.scans, b.networks, b.stations, as_of, out)
+
+
+def archive_round_trip(
+    spark: SparkSession, root: str, as_of: dt.datetime | str = REPLAY_AS_OF, output_root: str | None = None
+) -> DataFrame:
+    """Archive the recent documents to a fresh root and read them back."""
+    b = _bronze(spark, root)
+    out = _out(spark, output_root, "archive")
+    return archive.archive_round_trip(spark, b.scans, b.networks, b.stations, as_of, out)
+
+
+def archive_backfill(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
+    """Rebuild the archive for all history, one object per half hour."""
+    b = _bronze(spark, root)
+    out = _out(spark, output_root, "archive")
+    return archive.archive_backfill(spark, b.scans, b.networks, b.stations, out)
+
+
+def full_refresh(
+    spark: SparkSession, root: str, as_of: dt.datetime | str = REPLAY_AS_OF, output_root: str | None = None
+) -> DataFrame:
+    """One scheduled run: archive, both silver tables and gold; rows per product."""
+    out = _out(spark, output_root, "refresh")
+    return refresh.full_refresh(spark, _bronze(spark, root), as_of, out)
+
+
+def bronze_daily_partitions(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
+    """Land the bronze tables partitioned by day; rows per table and day."""
+    out = _out(spark, output_root, "landing")
+    return partitions.bronze_daily_partitions(spark, _bronze(spark, root), out)

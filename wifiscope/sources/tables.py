@@ -8,7 +8,8 @@ write a new version next to the old one (see ``operators.incremental``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -27,3 +28,23 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(path)
+
+
+def replace_table_counted(
+    df: DataFrame,
+    path: str,
+    partition_by: list[str] | None = None,
+    dynamic: bool = False,
+) -> int:
+    """Replace the table (or, with ``dynamic``, only the partitions written); return rows written.
+
+    The row count is observed while writing, so the data is not read twice.
+    """
+    observed = Observation(f"rows_{abs(hash(path))}")
+    writer = df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
+    if dynamic:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return int(observed.get.get("rows", 0))
