@@ -63,19 +63,36 @@ def valid_station_readings(stations: DataFrame) -> DataFrame:
     return valid_readings(stations, "mac").select(*STATION_COLUMNS)
 
 
-def normalize_networks(networks: DataFrame) -> DataFrame:
-    """Normalise name, address and security mode of every reading; drop nothing."""
-    return networks.select(
-        "id",
-        "scan_id",
+def silver_network_columns() -> list[Column]:
+    """Output columns of silver_networks, computed from raw reading columns."""
+    return [
+        F.col("id"),
+        F.col("scan_id"),
         normalize_ssid("ssid").alias("ssid"),
         normalize_address("bssid").alias("bssid"),
-        "rssi",
-        "channel",
+        F.col("rssi"),
+        F.col("channel"),
         normalize_encryption("encryption").alias("encryption"),
-        "received_at",
+        F.col("received_at"),
         is_open(normalize_encryption("encryption")).alias("is_open_network"),
-    )
+    ]
+
+
+def silver_station_columns() -> list[Column]:
+    """Output columns of silver_stations, computed from raw reading columns."""
+    return [
+        F.col("id"),
+        F.col("scan_id"),
+        normalize_address("mac").alias("mac"),
+        F.col("rssi"),
+        F.col("channel"),
+        F.col("received_at"),
+    ]
+
+
+def normalize_networks(networks: DataFrame) -> DataFrame:
+    """Normalise name, address and security mode of every reading; drop nothing."""
+    return networks.select(*silver_network_columns())
 
 
 def normalize_stations(stations: DataFrame) -> DataFrame:
@@ -153,16 +170,7 @@ def silver_stations(stations: DataFrame, dedup_on_normalized: bool = False) -> D
     stays.  An invalid reading never displaces a valid one.
     """
     winners = _winners(valid_readings(stations, "mac"), "mac", dedup_on_normalized)
-    return (
-        winners.select(
-            "id",
-            "scan_id",
-            normalize_address("mac").alias("mac"),
-            "rssi",
-            "channel",
-            "received_at",
-        ).where(F.col("mac") != F.lit(BROADCAST_MAC))
-    )
+    return winners.select(*silver_station_columns()).where(F.col("mac") != F.lit(BROADCAST_MAC))
 
 
 def _rejects(df: DataFrame, address: str, missing_reason: str, broadcast_reason: str | None) -> DataFrame:

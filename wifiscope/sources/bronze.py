@@ -22,6 +22,17 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(root: str, name: str) -> str:
+    """Path for a file stream over one bronze table below a root.
+
+    A file stream source needs a folder or a glob; this glob matches
+    exactly the table, whether it is stored as one file or as a folder of
+    part files.  A landing folder that receives new files can be passed
+    to the stream readers directly instead.
+    """
+    return f"{root.rstrip('/')}/{name}[.]parquet"
+
+
 def read_bronze_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one bronze table with its declared schema."""
     use_utc(spark)

@@ -48,3 +48,18 @@ def replace_table_counted(
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return int(observed.get.get("rows", 0))
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table folder exists (any Hadoop file system)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder this job created earlier in the same run."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
