@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wifiscope import schemas
 from wifiscope.functions.time import utc_day
 from wifiscope.operators import incremental
+from wifiscope.operators.metrics import SSID_BSSID_COUNTS_SQL
 from wifiscope.sources.tables import path_exists
 
 ALERT_PARTITION = "window_day"
@@ -112,3 +113,7 @@ def read_alerts(spark: SparkSession, alerts_table: str) -> DataFrame:
     return spark.read.parquet(alerts_table).select(
         "ssid", "window_start", F.col("bssid_count").cast("long").alias("bssid_count")
     )
+
+
+# DuckDB statement of the final alert set over views named like the bronze tables.
+TWIN_ALERTS_SQL = f"SELECT * FROM ({SSID_BSSID_COUNTS_SQL}) WHERE bssid_count > 1"
