@@ -49,8 +49,12 @@ def plausible_rssi(low: int = RSSI_MIN, high: int = RSSI_MAX) -> Column:
 
 
 def valid_readings(df: DataFrame, address: str, low: int = RSSI_MIN, high: int = RSSI_MAX) -> DataFrame:
-    """Rows with a present raw address and a plausible signal, values unchanged."""
-    return df.where(has_address(address) & plausible_rssi(low, high))
+    """Rows with a present raw address and a plausible signal, values unchanged.
+
+    Written as plain comparisons so that all of them reach the Parquet
+    scan as pushed filters (a NULL signal fails a comparison).
+    """
+    return df.where(has_address(address) & F.col("rssi").between(low, high))
 
 
 def valid_network_readings(networks: DataFrame) -> DataFrame:

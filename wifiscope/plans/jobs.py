@@ -259,7 +259,14 @@ def _silver_s(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _gold(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.gold_network_metrics(_silver_n(spark, root))
+    """Gold as stored by the refresh: silver stored first, gold built from it.
+
+    Twin reports read gold in several branches (the groups and their twin
+    counts); reading a stored layer means the silver window runs once.
+    """
+    out = _out(spark, None, "gold")
+    gold_path = store_gold_network_metrics(spark, store_silver_networks(spark, root, out), out)
+    return read_table(spark, gold_path, schemas.GOLD_NETWORK_METRICS)
 
 
 def evil_twin_windows(spark: SparkSession, root: str) -> DataFrame:

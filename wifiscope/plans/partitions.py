@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from wifiscope.functions.time import utc_day
 from wifiscope.sources.bronze import Bronze
+from wifiscope.sources.tables import rebalance_for_partitions
 
 
 def land_daily(df: DataFrame, path: str) -> str:
     """Store a bronze table partitioned by ``day``; replaces the days present."""
     (
-        df.withColumn("day", utc_day("received_at"))
+        rebalance_for_partitions(df.withColumn("day", utc_day("received_at")), "day")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")

@@ -13,8 +13,22 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def rebalance_for_partitions(df: DataFrame, *columns: str) -> DataFrame:
+    """Cluster rows by the output partition columns before a partitioned write.
+
+    Without it every task writes one file per partition value it happens
+    to hold (tasks x values small files).  The rebalance hint shuffles by
+    the partition columns, and adaptive execution splits a partition that
+    is too large (a busy half hour or day) and merges small ones, so each
+    partition gets a few files of reasonable size.
+    """
+    return df.hint("rebalance", *columns)
+
+
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
     """Replace the table at ``path`` with the rows of ``df``; return the path."""
+    if partition_by:
+        df = rebalance_for_partitions(df, *partition_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -41,6 +55,8 @@ def replace_table_counted(
     The row count is observed while writing, so the data is not read twice.
     """
     observed = Observation(f"rows_{abs(hash(path))}")
+    if partition_by:
+        df = rebalance_for_partitions(df, *partition_by)
     writer = df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")

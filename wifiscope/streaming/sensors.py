@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wifiscope.functions.time import half_hour_start, utc_day
 from wifiscope.operators import incremental
-from wifiscope.sources.tables import path_exists
+from wifiscope.sources.tables import path_exists, rebalance_for_partitions
 
 PARTITION = "window_day"
 
@@ -38,7 +38,7 @@ def upsert_counts(spark: SparkSession, table: str, updates: DataFrame) -> None:
     """
     updates = updates.withColumn(PARTITION, utc_day("window_start"))
     if not path_exists(spark, table):
-        updates.write.mode("overwrite").partitionBy(PARTITION).parquet(table)
+        rebalance_for_partitions(updates, PARTITION).write.mode("overwrite").partitionBy(PARTITION).parquet(table)
         return
     stored = spark.read.schema(updates.schema).parquet(table)
     days = updates.select(PARTITION).distinct()

@@ -18,7 +18,7 @@ from wifiscope import schemas
 from wifiscope.functions.time import utc_day
 from wifiscope.operators import incremental
 from wifiscope.operators.metrics import SSID_BSSID_COUNTS_SQL
-from wifiscope.sources.tables import path_exists
+from wifiscope.sources.tables import path_exists, rebalance_for_partitions
 
 ALERT_PARTITION = "window_day"
 
@@ -81,7 +81,9 @@ def refresh_alerts(spark: SparkSession, gold_table: str, alerts_table: str, wind
             .distinct()
             .withColumn(ALERT_PARTITION, utc_day("window_start"))
         )
-        everything.write.mode("overwrite").partitionBy(ALERT_PARTITION).parquet(alerts_table)
+        rebalance_for_partitions(everything, ALERT_PARTITION).write.mode("overwrite").partitionBy(
+            ALERT_PARTITION
+        ).parquet(alerts_table)
     else:
         incremental._overwrite_partitions(staged, alerts_table, ALERT_PARTITION)
     incremental.remove_own_folder(spark, path)
