@@ -30,6 +30,7 @@ from wifiscope.operators import (
 )
 from wifiscope.plans import archive, partitions, refresh
 from wifiscope.session import fresh_run_dir, use_utc
+from wifiscope.sources import jdbc
 from wifiscope.sources.bronze import Bronze, load_bronze, read_bronze_table
 from wifiscope.sources.tables import read_table, replace_table
 
@@ -412,3 +413,31 @@ def bronze_daily_partitions(spark: SparkSession, root: str, output_root: str | N
     """Land the bronze tables partitioned by day; rows per table and day."""
     out = _out(spark, output_root, "landing")
     return partitions.bronze_daily_partitions(spark, _bronze(spark, root), out)
+
+
+# ------------------------------------------------------------ relational
+
+
+def bronze_relational_read(
+    spark: SparkSession,
+    url: str,
+    table: str = "bronze_networks",
+    num_partitions: int = jdbc.DEFAULT_PARTITIONS,
+    properties: dict[str, str] | None = None,
+) -> DataFrame:
+    """Load a bronze table from the source database with parallel readers."""
+    use_utc(spark)
+    return jdbc.read_partitioned(spark, url, table, schemas.BRONZE[table], "id", num_partitions, properties)
+
+
+def gold_relational_export(
+    spark: SparkSession,
+    root: str,
+    url: str,
+    table: str = "gold_network_metrics",
+    properties: dict[str, str] | None = None,
+) -> DataFrame:
+    """Replace a relational gold table with gold over all bronze and read it back."""
+    use_utc(spark)
+    jdbc.replace_table(gold_network_metrics(spark, root), url, table, properties)
+    return jdbc.read_table(spark, url, table, schemas.GOLD_NETWORK_METRICS, properties)
