@@ -25,6 +25,7 @@ from wifiscope.operators import (
     inventory,
     metrics,
     quality,
+    rogue,
     sensors,
     twins,
 )
@@ -441,3 +442,8 @@ def gold_relational_export(
     use_utc(spark)
     jdbc.replace_table(gold_network_metrics(spark, root), url, table, properties)
     return jdbc.read_table(spark, url, table, schemas.GOLD_NETWORK_METRICS, properties)
+
+
+def rogue_ap_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Anomaly score per access point, name and half hour, to rank likely rogues."""
+    return rogue.rogue_ap_anomaly_scores(_scans(spark, root), _silver_n(spark, root))
