@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wifiscope.session import fresh_run_dir
+
 
 def rebalance_for_partitions(df: DataFrame, *columns: str) -> DataFrame:
     """Cluster rows by the output partition columns before a partitioned write.
@@ -79,3 +81,27 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
+def stage_table(spark: SparkSession, df: DataFrame, label: str) -> tuple[DataFrame, str]:
+    """Write ``df`` to a fresh folder below the shared folder and read it back.
+
+    Used before replacing files that ``df`` was computed from: the staged
+    copy cuts the lineage, so the overwrite never reads what it deletes,
+    and it survives the loss of any executor.  Returns the staged
+    DataFrame and its folder, which the caller removes when done.
+    """
+    path = fresh_run_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path), path
+
+
+def overwrite_partitions(df: DataFrame, path: str, partition: str) -> None:
+    """Replace only the partitions of ``path`` that ``df`` has rows for."""
+    (
+        rebalance_for_partitions(df, partition)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition)
+        .parquet(path)
+    )

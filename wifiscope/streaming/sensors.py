@@ -16,8 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wifiscope.functions.time import half_hour_start, utc_day
-from wifiscope.operators import incremental
-from wifiscope.sources.tables import path_exists, rebalance_for_partitions
+from wifiscope.sources.tables import (
+    overwrite_partitions,
+    path_exists,
+    rebalance_for_partitions,
+    remove_own_folder,
+    stage_table,
+)
 
 PARTITION = "window_day"
 
@@ -47,9 +52,9 @@ def upsert_counts(spark: SparkSession, table: str, updates: DataFrame) -> None:
         kept["window_start"] == updates["window_start"]
     )
     kept = kept.join(updates, same_key, "left_anti")
-    staged, path = incremental._stage(spark, kept.unionByName(updates), "sensor-counts")
-    incremental._overwrite_partitions(staged, table, PARTITION)
-    incremental.remove_own_folder(spark, path)
+    staged, path = stage_table(spark, kept.unionByName(updates), "sensor-counts")
+    overwrite_partitions(staged, table, PARTITION)
+    remove_own_folder(spark, path)
 
 
 def start_sensor_activity_stream(

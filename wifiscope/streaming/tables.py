@@ -18,7 +18,13 @@ from wifiscope import schemas
 from wifiscope.functions.time import utc_day
 from wifiscope.operators import incremental
 from wifiscope.operators.metrics import SSID_BSSID_COUNTS_SQL
-from wifiscope.sources.tables import path_exists, rebalance_for_partitions
+from wifiscope.sources.tables import (
+    overwrite_partitions,
+    path_exists,
+    rebalance_for_partitions,
+    remove_own_folder,
+    stage_table,
+)
 
 ALERT_PARTITION = "window_day"
 
@@ -71,7 +77,7 @@ def refresh_alerts(spark: SparkSession, gold_table: str, alerts_table: str, wind
         .distinct()
     )
     # Whole days are recomputed from gold, so emptied days need a full rewrite.
-    staged, path = incremental._stage(spark, current, "alerts")
+    staged, path = stage_table(spark, current, "alerts")
     present = staged.select(ALERT_PARTITION).distinct()
     emptied = days.join(present, ALERT_PARTITION, "left_anti")
     if not path_exists(spark, alerts_table) or not emptied.isEmpty():
@@ -85,8 +91,8 @@ def refresh_alerts(spark: SparkSession, gold_table: str, alerts_table: str, wind
             ALERT_PARTITION
         ).parquet(alerts_table)
     else:
-        incremental._overwrite_partitions(staged, alerts_table, ALERT_PARTITION)
-    incremental.remove_own_folder(spark, path)
+        overwrite_partitions(staged, alerts_table, ALERT_PARTITION)
+    remove_own_folder(spark, path)
 
 
 def start_gold_stream(
