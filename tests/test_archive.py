@@ -80,7 +80,7 @@ def test_backfill_tiles_every_timed_scan_once(spark, small_root, scratch_dir):
 
 def test_archive_network_rows_flatten(spark, small_root, scratch_dir):
     b = load_bronze(spark, small_root)
-    docs = documents.build_documents(b.scans, b.networks, b.stations)
+    docs = documents.build_documents(b.scans, b.networks, b.stations, subset=False)
     archive.write_archive(docs.withColumn("archive_key", F.lit("all.json")), scratch_dir)
     rows = archive.archive_network_rows(spark, scratch_dir)
     expected = duck_rows(

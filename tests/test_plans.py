@@ -67,3 +67,9 @@ def test_no_python_in_plans(spark, small_root, job):
     text = plan_text(job(spark, small_root))
     for marker in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
         assert marker not in text
+
+
+def test_lookback_children_are_pruned_by_scan_id_range(spark, small_root):
+    b = load_bronze(spark, small_root)
+    text = plan_text(documents.scan_documents(b.scans, b.networks, b.stations, "2026-02-20 12:00:00"))
+    assert "GreaterThanOrEqual(scan_id," in text and "LessThanOrEqual(scan_id," in text

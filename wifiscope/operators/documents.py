@@ -95,17 +95,41 @@ def attach_stations(scans: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
-def build_documents(scans: DataFrame, networks: DataFrame, stations: DataFrame) -> DataFrame:
+def _children_of(scans: DataFrame, children: DataFrame) -> DataFrame:
+    """Children whose scan_id is one of the given scans.
+
+    Scan ids grow with arrival and children are stored in arrival order,
+    so the id range of a recent set of scans is a narrow tail of the child
+    table.  The range is fetched first (one small aggregate over the
+    pruned scan ids) and applied as a literal filter, which reaches the
+    Parquet scan and skips every row group outside it; the left-semi join
+    then keeps exactly the matching children.
+    """
+    bounds = scans.agg(F.min("id").alias("lo"), F.max("id").alias("hi")).first()
+    if bounds["lo"] is None:
+        return children.limit(0)
+    ids = scans.select(F.col("id").alias("scan_id"))
+    in_range = children.where(F.col("scan_id").between(bounds["lo"], bounds["hi"]))
+    return in_range.join(ids, "scan_id", "left_semi")
+
+
+def build_documents(
+    scans: DataFrame, networks: DataFrame, stations: DataFrame, subset: bool = True
+) -> DataFrame:
     """Documents of the given scans, children matched on scan_id alone.
 
-    Children are first reduced to the given scans (left-semi join), then
-    nested and attached.  Result columns: scan_id, device_id, received_at
-    (ISO text), networks, stations, plus the hidden ordering columns
-    ``_id`` and ``_ts`` used by :func:`order_documents`.
+    With ``subset`` (a lookback window or a stream batch) the children are
+    first reduced to those of the given scans, see :func:`_children_of`.
+    For all of history (``subset=False``) each child table is nested as a
+    whole, with a partial aggregate before its shuffle, and then joined.
+    Result columns: scan_id, device_id, received_at (ISO text), networks,
+    stations, plus the hidden ordering columns ``_id`` and ``_ts`` used by
+    :func:`order_documents`.
     """
-    ids = scans.select(F.col("id").alias("scan_id"))
-    nets = nest_networks(networks.join(ids, "scan_id", "left_semi"))
-    stas = nest_stations(stations.join(ids, "scan_id", "left_semi"))
+    if subset:
+        networks, stations = _children_of(scans, networks), _children_of(scans, stations)
+    nets = nest_networks(networks)
+    stas = nest_stations(stations)
     docs = (
         scans.join(nets, scans["id"] == nets["scan_id"], "left")
         .join(stas, scans["id"] == stas["scan_id"], "left")
