@@ -96,11 +96,18 @@ def stage_table(spark: SparkSession, df: DataFrame, label: str) -> tuple[DataFra
     return spark.read.schema(df.schema).parquet(path), path
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition: str) -> None:
-    """Replace only the partitions of ``path`` that ``df`` has rows for."""
+def overwrite_partitions(df: DataFrame, path: str, partition: str, sort_by: list[str] | None = None) -> None:
+    """Replace only the partitions of ``path`` that ``df`` has rows for.
+
+    ``sort_by`` orders the rows inside each written file, which keeps the
+    Parquet row-group statistics of those columns narrow, so later range
+    filters on them skip most of the file.
+    """
+    df = rebalance_for_partitions(df, partition)
+    if sort_by:
+        df = df.sortWithinPartitions(*sort_by)
     (
-        rebalance_for_partitions(df, partition)
-        .write.mode("overwrite")
+        df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition)
         .parquet(path)
