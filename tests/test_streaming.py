@@ -13,6 +13,8 @@ import os
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, spark_rows
 from wifiscope.operators import cleaning, documents, incremental, metrics
@@ -99,19 +101,26 @@ def test_streaming_silver_matches_batch(spark, odd_root, scratch_dir, table, add
 def test_streaming_gold_and_alerts_match_batch(spark, odd_root, scratch_dir):
     landing = os.path.join(scratch_dir, "landing")
     silver, gold = os.path.join(scratch_dir, "silver"), os.path.join(scratch_dir, "gold")
-    alerts, ck = os.path.join(scratch_dir, "alerts"), os.path.join(scratch_dir, "ck")
+    log, ck = os.path.join(scratch_dir, "alerts"), os.path.join(scratch_dir, "ck")
 
     def start():
         stream = table_stream.reading_stream(spark, landing, "bronze_networks", files_per_trigger=1)
-        return table_stream.start_gold_stream(stream, silver, gold, ck, alerts_table=alerts)
+        return table_stream.start_gold_stream(stream, silver, gold, ck, alert_log=log)
 
     rounds(start, odd_root, "bronze_networks", landing, ck)
     b = load_bronze(spark, odd_root)
     batch_gold = metrics.gold_network_metrics(cleaning.silver_networks(b.networks))
     assert_same_rows(spark_rows(incremental.read_stored_gold(spark, gold)), spark_rows(batch_gold))
     counts = metrics.ssid_bssid_counts(metrics.signal_stats(cleaning.silver_networks(b.networks)))
+    final = counts.where("bssid_count > 1")
+    assert_same_rows(spark_rows(table_stream.read_alerts(spark, gold)), spark_rows(final))
+    # Replaying the log in batch order (last change per alert wins) gives the final alerts.
+    changes = table_stream.read_alert_log(spark, log)
+    assert changes.select("batch_id").distinct().count() > 1
+    w = Window.partitionBy("ssid", "window_start").orderBy(F.col("batch_id").desc())
+    last = changes.withColumn("_r", F.row_number().over(w)).where("_r = 1 AND active")
     assert_same_rows(
-        spark_rows(table_stream.read_alerts(spark, alerts)), spark_rows(counts.where("bssid_count > 1"))
+        spark_rows(last.select("ssid", "window_start", "bssid_count")), spark_rows(final)
     )
 
 
@@ -156,3 +165,37 @@ def test_station_merge_with_small_buckets(spark, odd_root, scratch_dir):
         spark_rows(incremental.read_stored_silver(spark, silver, "mac")),
         spark_rows(cleaning.silver_stations(b.stations)),
     )
+
+
+def test_gold_stream_survives_a_crash_between_merge_and_refresh(spark, odd_root, scratch_dir, monkeypatch):
+    landing = os.path.join(scratch_dir, "landing")
+    silver, gold = os.path.join(scratch_dir, "silver"), os.path.join(scratch_dir, "gold")
+    log, ck = os.path.join(scratch_dir, "alerts"), os.path.join(scratch_dir, "ck")
+    real_refresh = incremental.refresh_gold_windows
+    calls = {"n": 0}
+
+    def failing_once(*args, **kwargs):
+        calls["n"] += 1
+        if calls["n"] == 3:
+            raise RuntimeError("simulated executor loss after the silver merge")
+        return real_refresh(*args, **kwargs)
+
+    def start():
+        stream = table_stream.reading_stream(spark, landing, "bronze_networks", files_per_trigger=1)
+        return table_stream.start_gold_stream(stream, silver, gold, ck, alert_log=log)
+
+    land(odd_root, "bronze_networks", landing, ARRIVAL)
+    monkeypatch.setattr(incremental, "refresh_gold_windows", failing_once)
+    with pytest.raises(Exception):
+        start().awaitTermination()
+    monkeypatch.setattr(incremental, "refresh_gold_windows", real_refresh)
+    start().awaitTermination()
+
+    b = load_bronze(spark, odd_root)
+    batch_silver = cleaning.silver_networks(b.networks)
+    assert_same_rows(spark_rows(incremental.read_stored_gold(spark, gold)), spark_rows(metrics.gold_network_metrics(batch_silver)))
+    final = metrics.ssid_bssid_counts(metrics.signal_stats(batch_silver)).where("bssid_count > 1")
+    changes = table_stream.read_alert_log(spark, log)
+    w = Window.partitionBy("ssid", "window_start").orderBy(F.col("batch_id").desc())
+    last = changes.withColumn("_r", F.row_number().over(w)).where("_r = 1 AND active")
+    assert_same_rows(spark_rows(last.select("ssid", "window_start", "bssid_count")), spark_rows(final))

@@ -12,22 +12,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from wifiscope import schemas
-from wifiscope.functions.time import utc_day
 from wifiscope.operators import incremental
 from wifiscope.operators.metrics import SSID_BSSID_COUNTS_SQL
-from wifiscope.sources.tables import (
-    overwrite_partitions,
-    path_exists,
-    rebalance_for_partitions,
-    remove_own_folder,
-    stage_table,
-)
-
-ALERT_PARTITION = "window_day"
-
+from wifiscope.sources.tables import path_exists
 
 def reading_stream(spark: SparkSession, path: str, table: str, files_per_trigger: int | None = None) -> DataFrame:
     """Readings of a bronze child table landing at ``path`` as a file stream."""
@@ -59,40 +50,41 @@ def start_silver_stream(
     return _start(readings, each_batch, checkpoint, available_now, interval)
 
 
-def refresh_alerts(spark: SparkSession, gold_table: str, alerts_table: str, windows: DataFrame) -> None:
-    """Rewrite the twin alerts of the touched half hours from the stored gold table.
+ALERT_SCHEMA = T.StructType(
+    [
+        T.StructField("ssid", T.StringType()),
+        T.StructField("window_start", T.TimestampType()),
+        T.StructField("bssid_count", T.LongType()),
+    ]
+)
 
-    An alert is a (ssid, window_start) whose distinct BSSID count exceeds
-    one; a half hour whose count fell back to one loses its alert.
-    """
-    gold = incremental.read_stored_gold(spark, gold_table)
-    days = windows.select(utc_day("window_start").alias(ALERT_PARTITION)).where(
-        F.col(ALERT_PARTITION).isNotNull()
-    ).distinct()
-    current = (
+
+def current_alerts(gold: DataFrame) -> DataFrame:
+    """Twin alerts of a gold table: (ssid, window_start, bssid_count) with count above one."""
+    return (
         gold.where(F.col("ssid_bssid_count") > 1)
-        .withColumn(ALERT_PARTITION, utc_day("window_start"))
-        .join(days, ALERT_PARTITION, "left_semi")
-        .select("ssid", "window_start", F.col("ssid_bssid_count").alias("bssid_count"), ALERT_PARTITION)
+        .select("ssid", "window_start", F.col("ssid_bssid_count").alias("bssid_count"))
         .distinct()
     )
-    # Whole days are recomputed from gold, so emptied days need a full rewrite.
-    staged, path = stage_table(spark, current, "alerts")
-    present = staged.select(ALERT_PARTITION).distinct()
-    emptied = days.join(present, ALERT_PARTITION, "left_anti")
-    if not path_exists(spark, alerts_table) or not emptied.isEmpty():
-        everything = (
-            gold.where(F.col("ssid_bssid_count") > 1)
-            .select("ssid", "window_start", F.col("ssid_bssid_count").alias("bssid_count"))
-            .distinct()
-            .withColumn(ALERT_PARTITION, utc_day("window_start"))
-        )
-        rebalance_for_partitions(everything, ALERT_PARTITION).write.mode("overwrite").partitionBy(
-            ALERT_PARTITION
-        ).parquet(alerts_table)
-    else:
-        overwrite_partitions(staged, alerts_table, ALERT_PARTITION)
-    remove_own_folder(spark, path)
+
+
+def _alerts_in(spark: SparkSession, gold_table: str, windows: DataFrame) -> DataFrame:
+    gold = incremental.read_stored_gold(spark, gold_table)
+    return current_alerts(gold.join(windows.where(F.col("window_start").isNotNull()), "window_start", "left_semi"))
+
+
+def emit_alert_updates(
+    spark: SparkSession, before: DataFrame, after: DataFrame, alert_log: str, batch_id: int
+) -> None:
+    """Write a batch's alert changes to ``<alert_log>/batch_id=<id>``.
+
+    Raised or updated alerts carry ``active`` true; alerts whose half hour
+    no longer has more than one BSSID are emitted once with ``active``
+    false.  A replayed batch overwrites its own folder.
+    """
+    cleared = before.join(after, ["ssid", "window_start"], "left_anti").withColumn("active", F.lit(False))
+    changes = after.withColumn("active", F.lit(True)).unionByName(cleared)
+    changes.write.mode("overwrite").parquet(f"{alert_log}/batch_id={batch_id}")
 
 
 def start_gold_stream(
@@ -100,27 +92,54 @@ def start_gold_stream(
     silver_table: str,
     gold_table: str,
     checkpoint: str,
-    alerts_table: str | None = None,
+    alert_log: str | None = None,
+    work_dir: str | None = None,
     available_now: bool = True,
     interval: str = "1 minute",
 ) -> StreamingQuery:
-    """Merge every batch into silver, then recompute the gold (and alert) half hours it touched."""
+    """Merge every batch into silver, then recompute the gold half hours it touched.
+
+    With ``alert_log``, every batch also emits the twin alerts it raised,
+    updated or cleared (see :func:`emit_alert_updates`).  The current
+    alerts are always those of the stored gold table.
+
+    Exactly once across crashes: per batch id, ``work_dir`` (default
+    ``<checkpoint>-batches``) keeps the half hours the merge touched
+    (written before silver changes) and the alerts before the gold
+    refresh.  A replayed batch reuses both, so gold is refreshed and the
+    alert changes are emitted as in the first attempt.
+    """
+    work_dir = work_dir or f"{checkpoint.rstrip('/')}-batches"
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        windows = incremental.merge_silver(spark, silver_table, batch, "bssid")
+        batch_dir = f"{work_dir}/batch_id={batch_id}"
+        windows = incremental.merge_silver(
+            spark, silver_table, batch, "bssid", windows_dir=f"{batch_dir}/windows"
+        )
+        before_path = f"{batch_dir}/alerts_before"
+        if alert_log is not None and not path_exists(spark, f"{before_path}/_SUCCESS"):
+            if path_exists(spark, gold_table):
+                before = _alerts_in(spark, gold_table, windows)
+            else:
+                before = spark.createDataFrame([], ALERT_SCHEMA)
+            before.write.mode("overwrite").parquet(before_path)
         incremental.refresh_gold_windows(spark, silver_table, gold_table, windows)
-        if alerts_table is not None:
-            refresh_alerts(spark, gold_table, alerts_table, windows)
+        if alert_log is not None and not path_exists(spark, f"{alert_log}/batch_id={batch_id}/_SUCCESS"):
+            before = spark.read.schema(ALERT_SCHEMA).parquet(before_path)
+            emit_alert_updates(spark, before, _alerts_in(spark, gold_table, windows), alert_log, batch_id)
 
     return _start(readings, each_batch, checkpoint, available_now, interval)
 
 
-def read_alerts(spark: SparkSession, alerts_table: str) -> DataFrame:
-    """Current twin alerts: ssid, window_start, bssid_count."""
-    return spark.read.parquet(alerts_table).select(
-        "ssid", "window_start", F.col("bssid_count").cast("long").alias("bssid_count")
-    )
+def read_alerts(spark: SparkSession, gold_table: str) -> DataFrame:
+    """Current twin alerts from the maintained gold table: ssid, window_start, bssid_count."""
+    return current_alerts(incremental.read_stored_gold(spark, gold_table))
+
+
+def read_alert_log(spark: SparkSession, alert_log: str) -> DataFrame:
+    """Every emitted alert change with the batch that emitted it."""
+    return spark.read.parquet(alert_log)
 
 
 # DuckDB statement of the final alert set over views named like the bronze tables.
