@@ -176,3 +176,31 @@ def test_normalisation_keeps_tabs_and_unicode(spark):
     got = cleaning.normalize_networks(spark.createDataFrame(rows, schemas.BRONZE_NETWORKS)).collect()
     assert got[0]["ssid"] == "\tName\u00a0" and got[0]["bssid"] == "AA:BB\t" and got[0]["is_open_network"]
     assert got[1]["ssid"] == "stra\u00dfe" and got[1]["is_open_network"] is False
+
+
+@pytest.mark.parametrize("bucket_ids", [1, 97, 1 << 20])
+def test_late_scans_across_id_buckets(spark, odd_root, bucket_ids):
+    from tests.helpers import assert_same_rows, duck_rows, spark_rows
+    from wifiscope.operators import quality
+    from wifiscope.sources.bronze import load_bronze
+
+    scans = load_bronze(spark, odd_root).scans
+    got = quality.late_scans(scans, bucket_ids=bucket_ids)
+    assert_same_rows(spark_rows(got), duck_rows(quality.LATE_SCANS_SQL, odd_root))
+
+
+@pytest.mark.parametrize("hours", [1, 5, 24 * 40])
+def test_sessions_do_not_depend_on_bucket_width(spark, odd_root, hours):
+    from tests.helpers import assert_same_rows, duck_rows, spark_rows
+    from wifiscope.operators import sensors, sessions
+    from wifiscope.sources.bronze import load_bronze
+
+    b = load_bronze(spark, odd_root)
+    readings = sensors.with_sensor(cleaning.silver_stations(b.stations), b.scans).where(
+        F.col("device_id").isNotNull() & F.col("scan_received_at").isNotNull()
+    ).select("mac", "device_id", "scan_received_at")
+    got = (
+        sessions.sessions(readings, ["mac", "device_id"], "scan_received_at", dt.timedelta(minutes=30), dt.timedelta(hours=hours))
+        .select("mac", "device_id", "session_start", "session_end", "events")
+    )
+    assert_same_rows(spark_rows(got), duck_rows(sensors.STATION_PRESENCE_SESSIONS_SQL, odd_root))

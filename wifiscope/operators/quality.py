@@ -20,8 +20,9 @@ from wifiscope.operators.cleaning import has_address, plausible_rssi
 # A scan is late when it is older than the newest earlier arrival by more than this.
 DEFAULT_LATENESS = dt.timedelta(minutes=30)
 
-# Ids per bucket when the running maximum over arrival order is computed.
-ARRIVAL_BUCKET_IDS = 1 << 16
+# Ids per bucket when the running maximum over arrival order is computed:
+# one task orders a bucket, and one task orders the per-bucket table.
+ARRIVAL_BUCKET_IDS = 1 << 20
 
 
 def _children(networks: DataFrame, stations: DataFrame, *columns: str) -> DataFrame:

@@ -50,20 +50,18 @@ def build_session(
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``.
+    """The cluster-wide folder for intermediate tables and default outputs.
 
-    Jobs that must cut lineage or stage intermediate tables write below it,
-    because it is visible to every executor.  Raises if the cluster names
-    no such folder.
+    This is the folder named by ``spark.checkpoint.dir``: jobs that cut
+    lineage or stage intermediate tables write below it, because every
+    executor can read it.  When the session names none, the session's
+    table warehouse (``spark.sql.warehouse.dir``, shared storage on a
+    cluster) is used instead, in a ``_wifiscope`` folder.
     """
     sc = spark.sparkContext
-    path = sc.getCheckpointDir()
+    path = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not path:
-        path = sc.getConf().get("spark.checkpoint.dir", None)
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a shared folder for job outputs"
-        )
+        path = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_wifiscope"
     return path.rstrip("/")
 
 
