@@ -40,20 +40,17 @@ def vendor_prefix(bssid: Column | str) -> Column:
     return F.substring(F.regexp_replace(c, "-", ":"), 1, 8)
 
 
-def _rarity(readings: DataFrame, key: str, name: str) -> DataFrame:
-    """(ssid, key, 1 - share of the name's readings with that key value)."""
-    per_value = readings.groupBy("ssid", key).agg(F.count(F.lit(1)).alias("_n"))
-    per_name = readings.groupBy("ssid").agg(F.count(F.lit(1)).alias("_total"))
-    return per_value.join(per_name, "ssid").select(
-        "ssid", key, (F.lit(1.0) - F.col("_n") / F.col("_total")).alias(name)
-    )
+FEATURE_KEYS = ["bssid", "ssid", "window_start", "device_id", "_channel", "_security", "_vendor"]
 
 
-def rogue_ap_anomaly_scores(scans: DataFrame, silver_networks: DataFrame) -> DataFrame:
-    """Score each (bssid, ssid, half hour) of named access points; higher is more suspicious.
+def rogue_features(scans: DataFrame, silver_networks: DataFrame) -> DataFrame:
+    """The one pass over the readings: counts and signal sums per fine group.
 
-    Columns: bssid, ssid, window_start, readings, avg_rssi, signal_score,
-    channel_score, security_score, vendor_score, anomaly_score.
+    One row per (bssid, ssid, window_start, sensor, channel, security mode,
+    vendor) of named readings, with n, sum and sum of squares of the
+    signal.  Every baseline and score is derived from this table, which is
+    far smaller than the readings; a job stores it once and scores from
+    the stored copy.
     """
     readings = (
         with_sensor(silver_networks, scans)
@@ -63,15 +60,40 @@ def rogue_ap_anomaly_scores(scans: DataFrame, silver_networks: DataFrame) -> Dat
         .withColumn("_channel", F.coalesce(F.col("channel"), F.lit(-1)))
         .withColumn("_security", F.coalesce(F.col("encryption"), F.lit("")))
     )
+    return readings.groupBy(*FEATURE_KEYS).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.col("rssi").cast("double")).alias("total"),
+        F.sum(F.col("rssi").cast("double") * F.col("rssi")).alias("squares"),
+    )
+
 
+def _rarity(shares: DataFrame, key: str, name: str) -> DataFrame:
+    """(ssid, key, 1 - share of the name's readings with that key value)."""
+    per_value = shares.groupBy("ssid", key).agg(F.sum("n").alias("_n"))
+    per_name = shares.groupBy("ssid").agg(F.sum("n").alias("_total"))
+    return per_value.join(per_name, "ssid").select(
+        "ssid", key, (F.lit(1.0) - F.col("_n") / F.col("_total")).alias(name)
+    )
+
+
+def rogue_scores(features: DataFrame) -> DataFrame:
+    """Scores per (bssid, ssid, half hour) from :func:`rogue_features`.
+
+    Columns: bssid, ssid, window_start, readings, avg_rssi, signal_score,
+    channel_score, security_score, vendor_score, anomaly_score.
+    """
     # Signal: the access point's mean at a sensor against the name's usual
-    # signal at that sensor, as a z-score clipped to [0, 1].
-    baseline = readings.groupBy("ssid", "device_id").agg(
-        F.avg("rssi").alias("_mean"), F.stddev_pop("rssi").alias("_std")
+    # signal at that sensor (all history), as a z-score clipped to [0, 1].
+    baseline = features.groupBy("ssid", "device_id").agg(
+        (F.sum("total") / F.sum("n")).alias("_mean"),
+        F.sqrt(
+            F.greatest(F.sum("squares") / F.sum("n") - F.pow(F.sum("total") / F.sum("n"), 2), F.lit(0.0))
+        ).alias("_std"),
+    )
+    timed = features.where(F.col("window_start").isNotNull())
+    at_sensor = timed.groupBy("bssid", "ssid", "window_start", "device_id").agg(
+        (F.sum("total") / F.sum("n")).alias("_ap_mean")
     )
-    at_sensor = readings.where(F.col("window_start").isNotNull()).groupBy(
-        "bssid", "ssid", "window_start", "device_id"
-    ).agg(F.avg("rssi").alias("_ap_mean"))
     z = (F.col("_ap_mean") - F.col("_mean")) / F.col("_std")
     signal = (
         at_sensor.join(baseline, ["ssid", "device_id"], "left")
@@ -79,7 +101,7 @@ def rogue_ap_anomaly_scores(scans: DataFrame, silver_networks: DataFrame) -> Dat
             "bssid",
             "ssid",
             "window_start",
-            F.when(F.col("_std") > 0, F.least(F.greatest(z / SIGNAL_FULL_SCORE_Z, F.lit(0.0)), F.lit(1.0)))
+            F.when(F.col("_std") > 1e-9, F.least(F.greatest(z / SIGNAL_FULL_SCORE_Z, F.lit(0.0)), F.lit(1.0)))
             .otherwise(F.lit(0.0))
             .alias("_signal"),
         )
@@ -87,15 +109,14 @@ def rogue_ap_anomaly_scores(scans: DataFrame, silver_networks: DataFrame) -> Dat
         .agg(F.max("_signal").alias("signal_score"))
     )
 
-    groups = (
-        readings.where(F.col("window_start").isNotNull())
-        .groupBy("bssid", "ssid", "window_start", "_channel", "_security", "_vendor")
-        .agg(F.count(F.lit(1)).alias("_n"), F.sum("rssi").alias("_total"))
+    shares = features.groupBy("ssid", "_channel", "_security", "_vendor").agg(F.sum("n").alias("n"))
+    groups = timed.groupBy("bssid", "ssid", "window_start", "_channel", "_security", "_vendor").agg(
+        F.sum("n").alias("_n"), F.sum("total").alias("_total")
     )
     scored = (
-        groups.join(_rarity(readings, "_channel", "_channel_rarity"), ["ssid", "_channel"], "left")
-        .join(_rarity(readings, "_security", "_security_rarity"), ["ssid", "_security"], "left")
-        .join(_rarity(readings, "_vendor", "_vendor_rarity"), ["ssid", "_vendor"], "left")
+        groups.join(_rarity(shares, "_channel", "_channel_rarity"), ["ssid", "_channel"], "left")
+        .join(_rarity(shares, "_security", "_security_rarity"), ["ssid", "_security"], "left")
+        .join(_rarity(shares, "_vendor", "_vendor_rarity"), ["ssid", "_vendor"], "left")
     )
     per_ap = scored.groupBy("bssid", "ssid", "window_start").agg(
         F.sum("_n").alias("readings"),
@@ -115,7 +136,7 @@ def rogue_ap_anomaly_scores(scans: DataFrame, silver_networks: DataFrame) -> Dat
         "bssid",
         "ssid",
         "window_start",
-        "readings",
+        F.col("readings").cast("long").alias("readings"),
         "avg_rssi",
         "signal_score",
         "channel_score",
@@ -123,3 +144,8 @@ def rogue_ap_anomaly_scores(scans: DataFrame, silver_networks: DataFrame) -> Dat
         "vendor_score",
         total.alias("anomaly_score"),
     )
+
+
+def rogue_ap_anomaly_scores(scans: DataFrame, silver_networks: DataFrame) -> DataFrame:
+    """Score each (bssid, ssid, half hour) of named access points; higher is more suspicious."""
+    return rogue_scores(rogue_features(scans, silver_networks))

@@ -33,7 +33,7 @@ from wifiscope.plans import archive, partitions, refresh
 from wifiscope.session import fresh_run_dir, use_utc
 from wifiscope.sources import jdbc
 from wifiscope.sources.bronze import Bronze, load_bronze, read_bronze_table
-from wifiscope.sources.tables import read_table, replace_table
+from wifiscope.sources.tables import read_table, replace_table, stage_table
 
 # Run time used when replaying a stored bronze snapshot without an explicit one.
 REPLAY_AS_OF = dt.datetime(2026, 2, 20, 12, 0, tzinfo=dt.timezone.utc)
@@ -445,5 +445,11 @@ def gold_relational_export(
 
 
 def rogue_ap_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
-    """Anomaly score per access point, name and half hour, to rank likely rogues."""
-    return rogue.rogue_ap_anomaly_scores(_scans(spark, root), _silver_n(spark, root))
+    """Anomaly score per access point, name and half hour, to rank likely rogues.
+
+    The feature table (one pass over the readings) is stored once and all
+    baselines and scores are computed from the stored copy.
+    """
+    features = rogue.rogue_features(_scans(spark, root), _silver_n(spark, root))
+    stored, _ = stage_table(spark, features, "rogue-features")
+    return rogue.rogue_scores(stored)
