@@ -115,3 +115,12 @@ def test_daily_partitions(spark, odd_root, scratch_dir):
         odd_root,
     )
     assert_same_rows(report, expected)
+
+
+def test_failed_archive_does_not_stop_silver_and_gold(spark, small_root, scratch_dir):
+    with open(os.path.join(scratch_dir, "archive"), "w") as blocker:
+        blocker.write("a file where the archive folder should go, so the archive write fails\n")
+    report = {r["product"]: r["row_count"] for r in jobs.full_refresh(spark, small_root, output_root=scratch_dir).collect()}
+    assert report["archive"] is None
+    assert report["silver_networks"] > 0 and report["silver_stations"] > 0 and report["gold_network_metrics"] > 0
+    assert spark.read.parquet(os.path.join(scratch_dir, "gold_network_metrics")).count() == report["gold_network_metrics"]
