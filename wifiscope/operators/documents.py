@@ -95,39 +95,53 @@ def attach_stations(scans: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
-def _children_of(scans: DataFrame, children: DataFrame) -> DataFrame:
+def scan_id_range(scans: DataFrame) -> tuple[int, int] | None:
+    """Smallest and largest scan id, or None when there are no scans.
+
+    One small aggregate over the (pruned, filtered) scan ids.
+    """
+    row = scans.agg(F.min("id").alias("lo"), F.max("id").alias("hi")).first()
+    return None if row["lo"] is None else (row["lo"], row["hi"])
+
+
+def _children_of(scans: DataFrame, children: DataFrame, id_range: tuple[int, int] | None) -> DataFrame:
     """Children whose scan_id is one of the given scans.
 
     Scan ids grow with arrival and children are stored in arrival order,
     so the id range of a recent set of scans is a narrow tail of the child
-    table.  The range is fetched first (one small aggregate over the
-    pruned scan ids) and applied as a literal filter, which reaches the
+    table.  The range is applied as a literal filter, which reaches the
     Parquet scan and skips every row group outside it; the left-semi join
     then keeps exactly the matching children.
     """
-    bounds = scans.agg(F.min("id").alias("lo"), F.max("id").alias("hi")).first()
-    if bounds["lo"] is None:
+    if id_range is None:
         return children.limit(0)
     ids = scans.select(F.col("id").alias("scan_id"))
-    in_range = children.where(F.col("scan_id").between(bounds["lo"], bounds["hi"]))
+    in_range = children.where(F.col("scan_id").between(*id_range))
     return in_range.join(ids, "scan_id", "left_semi")
 
 
 def build_documents(
-    scans: DataFrame, networks: DataFrame, stations: DataFrame, subset: bool = True
+    scans: DataFrame,
+    networks: DataFrame,
+    stations: DataFrame,
+    subset: bool = True,
+    id_range: tuple[int, int] | None = None,
 ) -> DataFrame:
     """Documents of the given scans, children matched on scan_id alone.
 
     With ``subset`` (a lookback window or a stream batch) the children are
-    first reduced to those of the given scans, see :func:`_children_of`.
-    For all of history (``subset=False``) each child table is nested as a
-    whole, with a partial aggregate before its shuffle, and then joined.
-    Result columns: scan_id, device_id, received_at (ISO text), networks,
-    stations, plus the hidden ordering columns ``_id`` and ``_ts`` used by
-    :func:`order_documents`.
+    first reduced to those of the given scans, see :func:`_children_of`;
+    ``id_range`` passes a range the caller already fetched with
+    :func:`scan_id_range`.  For all of history (``subset=False``) each
+    child table is nested as a whole, with a partial aggregate before its
+    shuffle, and then joined.  Result columns: scan_id, device_id,
+    received_at (ISO text), networks, stations, plus the hidden ordering
+    columns ``_id`` and ``_ts`` used by :func:`order_documents`.
     """
     if subset:
-        networks, stations = _children_of(scans, networks), _children_of(scans, stations)
+        id_range = id_range or scan_id_range(scans)
+        networks = _children_of(scans, networks, id_range)
+        stations = _children_of(scans, stations, id_range)
     nets = nest_networks(networks)
     stas = nest_stations(stations)
     docs = (

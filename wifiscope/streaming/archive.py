@@ -17,16 +17,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wifiscope import schemas
-from wifiscope.operators.documents import DOCUMENT_COLUMNS, build_documents
+from wifiscope.operators.documents import DOCUMENT_COLUMNS, build_documents, scan_id_range
 
 
 def archive_batch(batch: DataFrame, networks: DataFrame, stations: DataFrame, archive_root: str, batch_id: int) -> int:
     """Archive one batch of scans; write nothing when it is empty.  Returns the scans archived."""
     scans = batch.select("id", "device_id", "received_at").persist()
     try:
-        if scans.isEmpty():
+        id_range = scan_id_range(scans)
+        if id_range is None:
             return 0
-        docs = build_documents(scans, networks, stations).select(*DOCUMENT_COLUMNS)
+        docs = build_documents(scans, networks, stations, id_range=id_range).select(*DOCUMENT_COLUMNS)
         docs.write.mode("overwrite").option("ignoreNullFields", "false").json(
             f"{archive_root}/batch_id={batch_id}"
         )
