@@ -49,3 +49,51 @@ def test_scores_cover_named_groups_and_stay_in_range(spark, small_root):
     scans = jobs._scans(spark, small_root).select(F.col("id").alias("scan_id"))
     named = silver.where(F.col("ssid").isNotNull() & F.col("received_at").isNotNull()).join(scans, "scan_id")
     assert bounds[3] == named.count()
+
+
+def test_scores_match_a_brute_force_computation(spark, odd_root):
+    """Recompute every component in pandas from the joined readings and compare."""
+    import math
+
+    scans = jobs._scans(spark, odd_root)
+    silver = cleaning.silver_networks(jobs._networks(spark, odd_root))
+    got = {
+        (r["bssid"], r["ssid"], r["window_start"]): r
+        for r in rogue.rogue_ap_anomaly_scores(scans, silver).collect()
+    }
+    joined = (
+        silver.join(scans.select(F.col("id").alias("scan_id"), "device_id"), "scan_id")
+        .where(F.col("ssid").isNotNull())
+        .select("bssid", "ssid", "rssi", "channel", "encryption", "received_at", "device_id")
+        .toPandas()
+    )
+    joined["window_start"] = joined["received_at"].dt.floor("30min")
+    joined["channel"] = joined["channel"].fillna(-1)
+    joined["encryption"] = joined["encryption"].fillna("")
+    joined["vendor"] = joined["bssid"].str.replace("-", ":").str[:8]
+    joined["device_id"] = joined["device_id"].fillna("\0none")
+    total = joined.groupby("ssid").size()
+    rarity = {
+        col: 1.0 - joined.groupby(["ssid", col]).size() / total.reindex(joined.groupby(["ssid", col]).size().index.get_level_values(0)).values
+        for col in ("channel", "encryption", "vendor")
+    }
+    base = joined.groupby(["ssid", "device_id"])["rssi"].agg(["mean", "std"])
+    base["std"] = joined.groupby(["ssid", "device_id"])["rssi"].std(ddof=0)
+    timed = joined.dropna(subset=["window_start"])
+    checked = 0
+    for (bssid, ssid, window), g in timed.groupby(["bssid", "ssid", "window_start"]):
+        r = got[(bssid, ssid, window.to_pydatetime())]
+        n = len(g)
+        assert r["readings"] == n
+        assert math.isclose(r["avg_rssi"], g["rssi"].mean(), abs_tol=1e-9)
+        for col, name in (("channel", "channel_score"), ("encryption", "security_score"), ("vendor", "vendor_score")):
+            expect = sum(rarity[col][(ssid, v)] for v in g[col]) / n
+            assert math.isclose(r[name], expect, abs_tol=1e-9), (name, r[name], expect)
+        signal = 0.0
+        for device, d in g.groupby("device_id"):
+            mean, std = base.loc[(ssid, device), "mean"], base.loc[(ssid, device), "std"]
+            if std > 1e-9:
+                signal = max(signal, min(max((d["rssi"].mean() - mean) / std / 3.0, 0.0), 1.0))
+        assert math.isclose(r["signal_score"], signal, abs_tol=1e-6)
+        checked += 1
+    assert checked == len(got)

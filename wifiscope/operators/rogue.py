@@ -95,12 +95,14 @@ def rogue_scores(features: DataFrame) -> DataFrame:
         (F.sum("total") / F.sum("n")).alias("_ap_mean")
     )
     z = (F.col("_ap_mean") - F.col("_mean")) / F.col("_std")
+    # A sensor that reports no id is still one sensor: match it null-safely.
+    same_sensor = (at_sensor["ssid"] == baseline["ssid"]) & at_sensor["device_id"].eqNullSafe(baseline["device_id"])
     signal = (
-        at_sensor.join(baseline, ["ssid", "device_id"], "left")
+        at_sensor.join(baseline, same_sensor, "left")
         .select(
-            "bssid",
-            "ssid",
-            "window_start",
+            at_sensor["bssid"],
+            at_sensor["ssid"],
+            at_sensor["window_start"],
             F.when(F.col("_std") > 1e-9, F.least(F.greatest(z / SIGNAL_FULL_SCORE_Z, F.lit(0.0)), F.lit(1.0)))
             .otherwise(F.lit(0.0))
             .alias("_signal"),
