@@ -38,10 +38,6 @@ from wifiscope.sources.tables import read_table, replace_table, stage_table
 # Run time used when replaying a stored bronze snapshot without an explicit one.
 REPLAY_AS_OF = dt.datetime(2026, 2, 20, 12, 0, tzinfo=dt.timezone.utc)
 
-# Split point between the stored history and the newly arrived batch in merge jobs.
-REPLAY_SPLIT_AT = dt.datetime(2026, 2, 16, 0, 0, tzinfo=dt.timezone.utc)
-
-
 def _out(spark: SparkSession, output_root: str | None, label: str) -> str:
     return output_root.rstrip("/") if output_root else fresh_run_dir(spark, label)
 
@@ -160,9 +156,9 @@ def ssid_bssid_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def store_gold_network_metrics(spark: SparkSession, silver_path: str, output_root: str) -> str:
     """Build gold from the stored silver table and replace the stored gold table."""
-    silver = read_table(spark, silver_path, schemas.SILVER_NETWORKS)
     path = f"{output_root}/gold_network_metrics"
-    return replace_table(metrics.gold_network_metrics(silver), path)
+    refresh.store_gold(spark, silver_path, path)
+    return path
 
 
 def gold_network_metrics(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
