@@ -9,6 +9,8 @@ import os
 import duckdb
 from pyspark.sql import DataFrame, Row
 
+from wifiscope.sources.bronze import on_utc_bronze
+
 BRONZE_TABLES = ("bronze_scans", "bronze_networks", "bronze_stations")
 
 
@@ -37,13 +39,14 @@ def spark_rows(df: DataFrame) -> list[tuple]:
 
 def duck_rows(sql: str, root: str, views: dict[str, str] | None = None) -> list[tuple]:
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    # A zone with a half-hour offset: results must not depend on it.
+    con.execute("SET TimeZone = 'Asia/Kolkata'")
     for name in BRONZE_TABLES:
         path = os.path.join(root, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     for name, body in (views or {}).items():
         con.execute(f"CREATE VIEW {name} AS {body}")
-    return [normalize(r) for r in con.execute(sql).fetchall()]
+    return [normalize(r) for r in con.execute(on_utc_bronze(sql)).fetchall()]
 
 
 def _key(row):

@@ -109,9 +109,9 @@ def test_daily_partitions(spark, odd_root, scratch_dir):
     again = spark_rows(jobs.bronze_daily_partitions(spark, odd_root, output_root=scratch_dir))
     assert_same_rows(report, again)
     expected = duck_rows(
-        """SELECT 'bronze_scans' AS t, CAST(received_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*) FROM bronze_scans GROUP BY 1, 2
-        UNION ALL SELECT 'bronze_networks', CAST(received_at AT TIME ZONE 'UTC' AS DATE), count(*) FROM bronze_networks GROUP BY 1, 2
-        UNION ALL SELECT 'bronze_stations', CAST(received_at AT TIME ZONE 'UTC' AS DATE), count(*) FROM bronze_stations GROUP BY 1, 2""",
+        """SELECT 'bronze_scans' AS t, CAST(received_at AS DATE) AS day, count(*) FROM bronze_scans GROUP BY 1, 2
+        UNION ALL SELECT 'bronze_networks', CAST(received_at AS DATE), count(*) FROM bronze_networks GROUP BY 1, 2
+        UNION ALL SELECT 'bronze_stations', CAST(received_at AS DATE), count(*) FROM bronze_stations GROUP BY 1, 2""",
         odd_root,
     )
     assert_same_rows(report, expected)

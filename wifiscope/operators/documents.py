@@ -228,7 +228,7 @@ def _sorted_nested_sql(table: str, fields: list[str]) -> str:
 # Lookback statements are written for a run at 2026-02-20 12:00:00 UTC.
 RECENT_SCANS_SQL = """
 SELECT id, device_id, received_at FROM bronze_scans
-WHERE received_at >= TIMESTAMPTZ '2026-02-20 11:30:00+00'
+WHERE received_at >= TIMESTAMP '2026-02-20 11:30:00'
 """
 
 BRONZE_TABLE_COUNTS_SQL = """
@@ -250,7 +250,7 @@ FROM bronze_scans s LEFT JOIN t ON t.scan_id = s.id
 """
 
 ISO_TEXT_SQL = """
-strftime(received_at AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S')
+strftime(received_at, '%Y-%m-%dT%H:%M:%S')
   || CASE WHEN epoch_us(received_at) % 1000000 <> 0
           THEN '.' || lpad(CAST(epoch_us(received_at) % 1000000 AS VARCHAR), 6, '0') ELSE '' END
   || '+00:00'
@@ -269,6 +269,6 @@ FROM s LEFT JOIN n ON n.scan_id = s.id LEFT JOIN t ON t.scan_id = s.id
 """
 
 
-SCAN_DOCUMENTS_SQL = _documents_sql("received_at >= TIMESTAMPTZ '2026-02-20 11:30:00+00'")
+SCAN_DOCUMENTS_SQL = _documents_sql("received_at >= TIMESTAMP '2026-02-20 11:30:00'")
 
 ALL_SCAN_DOCUMENTS_SQL = _documents_sql("TRUE")

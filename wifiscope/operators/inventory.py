@@ -79,7 +79,7 @@ GROUP BY window_start, channel
 
 TOP_SSIDS_DAILY_SQL = f"""WITH {SILVER_CTE},
 d AS (
-  SELECT CAST(received_at AT TIME ZONE 'UTC' AS DATE) AS day, ssid,
+  SELECT CAST(received_at AS DATE) AS day, ssid,
          count(*) AS readings, count(DISTINCT bssid) AS bssids
   FROM silver_networks WHERE ssid IS NOT NULL AND received_at IS NOT NULL
   GROUP BY 1, 2

@@ -110,7 +110,7 @@ def gold_network_metrics(silver: DataFrame) -> DataFrame:
 
 
 # DuckDB statements over views named like the bronze tables.
-HALF_HOUR_SQL = "to_timestamp(floor(epoch_us(received_at) / 1800000000) * 1800)"
+HALF_HOUR_SQL = "make_timestamp(epoch_us(received_at) - epoch_us(received_at) % 1800000000)"
 
 SILVER_CTE = f"silver_networks AS ({SILVER_NETWORKS_SQL})"
 

@@ -151,7 +151,7 @@ _SCAN_HALF_HOUR = HALF_HOUR_SQL.replace("received_at", "s.received_at")
 SENSOR_ACTIVITY_SQL = """
 WITH n AS (SELECT scan_id, count(*) AS c FROM bronze_networks GROUP BY scan_id),
 t AS (SELECT scan_id, count(*) AS c FROM bronze_stations GROUP BY scan_id)
-SELECT s.device_id, CAST(s.received_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS scans,
+SELECT s.device_id, CAST(s.received_at AS DATE) AS day, count(*) AS scans,
        coalesce(sum(n.c), 0) AS network_rows, coalesce(sum(t.c), 0) AS station_rows,
        min(s.received_at) AS first_scan, max(s.received_at) AS last_scan
 FROM bronze_scans s LEFT JOIN n ON n.scan_id = s.id LEFT JOIN t ON t.scan_id = s.id

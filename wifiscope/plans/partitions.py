@@ -51,10 +51,10 @@ def bronze_daily_partitions(spark: SparkSession, bronze: Bronze, output_root: st
 
 # DuckDB statement of the landing report over views named like the bronze tables.
 BRONZE_DAILY_PARTITIONS_SQL = """
-SELECT 'bronze_scans' AS table_name, CAST(received_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS row_count
+SELECT 'bronze_scans' AS table_name, CAST(received_at AS DATE) AS day, count(*) AS row_count
 FROM bronze_scans GROUP BY 1, 2
 UNION ALL
-SELECT 'bronze_networks', CAST(received_at AT TIME ZONE 'UTC' AS DATE), count(*) FROM bronze_networks GROUP BY 1, 2
+SELECT 'bronze_networks', CAST(received_at AS DATE), count(*) FROM bronze_networks GROUP BY 1, 2
 UNION ALL
-SELECT 'bronze_stations', CAST(received_at AT TIME ZONE 'UTC' AS DATE), count(*) FROM bronze_stations GROUP BY 1, 2
+SELECT 'bronze_stations', CAST(received_at AS DATE), count(*) FROM bronze_stations GROUP BY 1, 2
 """

@@ -55,3 +55,26 @@ def load_bronze(spark: SparkSession, root: str) -> Bronze:
         networks=read_bronze_table(spark, root, "bronze_networks"),
         stations=read_bronze_table(spark, root, "bronze_stations"),
     )
+
+
+# DuckDB common table expressions that re-expose the three bronze views with
+# received_at as a zone-less UTC timestamp, the form a UTC Spark session
+# returns, whatever timestamp type or session zone the views carry.
+BRONZE_UTC_SQL = """bronze_scans AS (
+  SELECT id, device_id, make_timestamp(epoch_us(received_at)) AS received_at FROM bronze_scans
+), bronze_networks AS (
+  SELECT id, scan_id, ssid, bssid, rssi, channel, encryption,
+         make_timestamp(epoch_us(received_at)) AS received_at
+  FROM bronze_networks
+), bronze_stations AS (
+  SELECT id, scan_id, mac, rssi, channel, make_timestamp(epoch_us(received_at)) AS received_at
+  FROM bronze_stations
+)"""
+
+
+def on_utc_bronze(sql: str) -> str:
+    """A DuckDB statement over the bronze views, run on their UTC form (``BRONZE_UTC_SQL``)."""
+    body = sql.lstrip()
+    if body[:4].upper() == "WITH":
+        return f"WITH {BRONZE_UTC_SQL},{body[4:]}"
+    return f"WITH {BRONZE_UTC_SQL} {body}"

@@ -87,7 +87,7 @@ def read_sensor_counts(spark: SparkSession, table: str) -> DataFrame:
 
 # DuckDB statement of the final counts over a view named bronze_scans.
 SCANS_PER_HALF_HOUR_SQL = """
-SELECT device_id, to_timestamp(floor(epoch_us(received_at) / 1800000000) * 1800) AS window_start,
+SELECT device_id, make_timestamp(epoch_us(received_at) - epoch_us(received_at) % 1800000000) AS window_start,
        count(*) AS scans
 FROM bronze_scans WHERE received_at IS NOT NULL
 GROUP BY 1, 2
