@@ -73,3 +73,10 @@ def test_lookback_children_are_pruned_by_scan_id_range(spark, small_root):
     b = load_bronze(spark, small_root)
     text = plan_text(documents.scan_documents(b.scans, b.networks, b.stations, "2026-02-20 12:00:00"))
     assert "GreaterThanOrEqual(scan_id," in text and "LessThanOrEqual(scan_id," in text
+
+
+@pytest.mark.parametrize("operator", [cleaning.network_rejects, cleaning.strongest_network_reading])
+def test_group_winners_are_cut_before_the_shuffle(spark, small_root, operator):
+    b = load_bronze(spark, small_root)
+    text = plan_text(operator(b.networks))
+    assert "WindowGroupLimit" in text and "Partial" in text

@@ -9,8 +9,9 @@ offered as ``dedup_on_normalized=True``).
 
 Plan: one hash exchange on (scan_id, address) feeds a sort and a window
 that keeps rank 1.  Spark inserts a partial ``WindowGroupLimit`` before the
-exchange, so a hot group is cut to one row per map task before it is
-shuffled.  Rows stored twice share an id, tie on (rssi, id) and collapse.
+exchange, so a hot group (readings without a scan id pile up per address
+over all history) is cut to one row per map task before it is shuffled.
+Rows stored twice share an id, tie on (rssi, id) and collapse.
 """
 
 from __future__ import annotations
@@ -127,22 +128,35 @@ def _winners(valid: DataFrame, address: str, dedup_on_normalized: bool) -> DataF
     return valid.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
+def _group_key_columns(address: str) -> list[Column]:
+    """An exact, NULL-free equi-join key for the (scan_id, address) group.
+
+    NULL scan ids form one group; a flag column keeps them apart from a
+    real scan id 0.
+    """
+    return [
+        F.col("scan_id").isNull().alias("_no_scan"),
+        F.coalesce(F.col("scan_id"), F.lit(0).cast("long")).alias("_scan"),
+        F.col(address).alias("_address"),
+    ]
+
+
 def strongest_reading(valid: DataFrame, address: str) -> DataFrame:
     """Per (scan_id, raw address): the winning reading and the group size.
 
     ``readings`` counts every stored row of the group, copies included.
-    Both window functions share one exchange and one sort.
+    The winner comes from the rank-1 window (cut to one row per task
+    before the shuffle) and the size from a partially aggregated count,
+    so a very large group is never gathered into one task; the two have
+    one row per group and are joined on it.
     """
-    group = Window.partitionBy("scan_id", address)
-    ranked = valid.select(
-        "id",
-        "scan_id",
-        address,
-        "rssi",
-        F.row_number().over(strongest_first("scan_id", address)).alias("_rank"),
-        F.count(F.lit(1)).over(group).alias("readings"),
+    winners = _winners(valid, address, dedup_on_normalized=False).select(
+        "id", "scan_id", address, "rssi", *_group_key_columns(address)
+    )
+    sizes = valid.groupBy(*_group_key_columns(address)).agg(F.count(F.lit(1)).alias("readings"))
+    return winners.join(sizes, ["_no_scan", "_scan", "_address"], "inner").select(
+        "id", "scan_id", address, "rssi", "readings"
     )
-    return ranked.where(F.col("_rank") == 1).drop("_rank")
 
 
 def strongest_network_reading(networks: DataFrame) -> DataFrame:
@@ -180,43 +194,33 @@ def silver_stations(stations: DataFrame, dedup_on_normalized: bool = False) -> D
 def _rejects(df: DataFrame, address: str, missing_reason: str, broadcast_reason: str | None) -> DataFrame:
     """Every distinct reading id that silver drops, with the first failing test.
 
-    Invalid rows are only de-duplicated by id (a small set); valid rows are
-    judged in the same window that silver uses, where copies of one stored
-    row are adjacent and skipped with ``lag``.
+    Readings are de-duplicated by id (a partially aggregated shuffle on a
+    unique key, so no group is hot); valid readings that are not silver's
+    winners lost to a stronger reading of their group.  Winners come from
+    the same rank-1 window as silver.
     """
+    readings = df.select("id", "scan_id", address, "rssi").dropDuplicates(["id"])
     valid = has_address(address) & plausible_rssi()
-    invalid = (
-        df.where(~valid)
-        .select(
-            "id",
-            "scan_id",
-            address,
-            "rssi",
-            F.when(~has_address(address), F.lit(missing_reason))
-            .otherwise(F.lit("invalid_rssi"))
-            .alias("reason"),
-        )
-        .dropDuplicates(["id"])
-    )
-    w = strongest_first("scan_id", address)
-    ranked = df.where(valid).select(
+    invalid = readings.where(~valid).select(
         "id",
         "scan_id",
         address,
         "rssi",
-        F.row_number().over(w).alias("_rank"),
-        F.lag("id").over(w).alias("_previous_id"),
+        F.when(~has_address(address), F.lit(missing_reason)).otherwise(F.lit("invalid_rssi")).alias("reason"),
+    )
+    winners = _winners(valid_readings(df, address), address, dedup_on_normalized=False).select(
+        "id", "scan_id", address, "rssi"
+    )
+    weaker = (
+        readings.where(valid)
+        .join(winners.select("id"), "id", "left_anti")
+        .select("id", "scan_id", address, "rssi", F.lit("weaker_duplicate").alias("reason"))
     )
-    ranked = ranked.withColumn("_winner_id", F.first("id").over(w))
-    weaker = ranked.where(
-        (F.col("id") != F.col("_winner_id"))
-        & (F.col("_previous_id").isNull() | (F.col("_previous_id") != F.col("id")))
-    ).select("id", "scan_id", address, "rssi", F.lit("weaker_duplicate").alias("reason"))
     out = invalid.unionByName(weaker)
     if broadcast_reason is not None:
-        broadcast = ranked.where(
-            (F.col("_rank") == 1) & is_broadcast_mac(address)
-        ).select("id", "scan_id", address, "rssi", F.lit(broadcast_reason).alias("reason"))
+        broadcast = winners.where(is_broadcast_mac(address)).select(
+            "id", "scan_id", address, "rssi", F.lit(broadcast_reason).alias("reason")
+        )
         out = out.unionByName(broadcast)
     return out
 
