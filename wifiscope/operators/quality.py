@@ -35,13 +35,19 @@ def _children(networks: DataFrame, stations: DataFrame, *columns: str) -> DataFr
 def orphan_readings(scans: DataFrame, networks: DataFrame, stations: DataFrame) -> DataFrame:
     """Child readings whose scan_id is NULL or names no stored scan.
 
-    A left-anti join keeps NULL keys (they match nothing); copies of one
-    stored row are collapsed afterwards, on the small orphan set.
+    Readings without a scan id are orphans by definition and skip the
+    join: sent through it they would all hash to one task.  The rest go
+    through a left-anti join with the scan ids; copies of one stored row
+    are collapsed afterwards, on the small orphan set.
     """
     parents = scans.select(F.col("id").alias("scan_id"))
     children = _children(networks, stations, "id", "scan_id")
-    return children.join(parents, "scan_id", "left_anti").dropDuplicates(["source", "id"]).select(
-        "source", "id", "scan_id"
+    unlinked = children.where(F.col("scan_id").isNull())
+    dangling = children.where(F.col("scan_id").isNotNull()).join(parents, "scan_id", "left_anti")
+    return (
+        unlinked.unionByName(dangling.select("source", "id", "scan_id"))
+        .dropDuplicates(["source", "id"])
+        .select("source", "id", "scan_id")
     )
 
 
