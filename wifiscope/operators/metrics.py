@@ -89,11 +89,14 @@ def gold_from_stats(stats: DataFrame) -> DataFrame:
     """Attach the twin count and flag to signal-stats groups.
 
     A NULL name or window misses the join: its count is NULL and its flag
-    false.
+    false.  Such groups skip the join altogether, so hidden networks do
+    not pile up in the join partitions of their NULL key.
     """
+    keyed = F.col("ssid").isNotNull() & F.col("window_start").isNotNull()
     counts = ssid_bssid_counts(stats)
-    joined = stats.join(counts, on=["ssid", "window_start"], how="left")
-    return joined.select(
+    joined = stats.where(keyed).join(counts, on=["ssid", "window_start"], how="left")
+    unkeyed = stats.where(~keyed).withColumn("bssid_count", F.lit(None).cast("long"))
+    return joined.unionByName(unkeyed).select(
         *GROUP_KEYS,
         "avg_rssi",
         "min_rssi",
