@@ -11,9 +11,10 @@ Plan: each child table is collapsed per scan with ``collect_set`` (a
 partial aggregate before the shuffle removes repeated frames and stored
 copies), and only then joined to the scans.  Joining both children first
 would multiply every scan's networks by its stations.  For a lookback run
-the children are first reduced to the recent scans with a left-semi join;
-adaptive execution broadcasts the recent scan ids once it has measured
-them, so the large child tables are not shuffled for it.
+or a stream batch the children are first cut to the id range of its scans
+(a literal filter that skips Parquet row groups: ids grow with arrival)
+and then to exactly its scans with a left-semi join, which adaptive
+execution turns into a broadcast once it has measured the scan ids.
 """
 
 from __future__ import annotations
