@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wifiscope import schemas
 from wifiscope.operators import incremental
 from wifiscope.operators.metrics import SSID_BSSID_COUNTS_SQL
-from wifiscope.sources.tables import path_exists
+from wifiscope.sources.tables import path_exists, remove_own_folder
 
 def reading_stream(spark: SparkSession, path: str, table: str, files_per_trigger: int | None = None) -> DataFrame:
     """Readings of a bronze child table landing at ``path`` as a file stream."""
@@ -107,13 +107,23 @@ def start_gold_stream(
     ``<checkpoint>-batches``) keeps the half hours the merge touched
     (written before silver changes) and the alerts before the gold
     refresh.  A replayed batch reuses both, so gold is refreshed and the
-    alert changes are emitted as in the first attempt.
+    alert changes are emitted as in the first attempt.  Once a later
+    batch starts, the folders this query made for earlier batches are
+    removed; folders left by a crashed run stay for its replay.
     """
     work_dir = work_dir or f"{checkpoint.rstrip('/')}-batches"
+    made_here: list[tuple[int, str]] = []
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        # A batch starts only after the previous one is committed, so the
+        # work folders this query made for earlier batches are done with.
+        for done_id, done_dir in [m for m in made_here if m[0] < batch_id]:
+            remove_own_folder(spark, done_dir)
+            made_here.remove((done_id, done_dir))
         batch_dir = f"{work_dir}/batch_id={batch_id}"
+        if not path_exists(spark, batch_dir):
+            made_here.append((batch_id, batch_dir))
         windows = incremental.merge_silver(
             spark, silver_table, batch, "bssid", windows_dir=f"{batch_dir}/windows"
         )
