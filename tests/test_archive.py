@@ -124,3 +124,25 @@ def test_failed_archive_does_not_stop_silver_and_gold(spark, small_root, scratch
     assert report["archive"] is None
     assert report["silver_networks"] > 0 and report["silver_stations"] > 0 and report["gold_network_metrics"] > 0
     assert spark.read.parquet(os.path.join(scratch_dir, "gold_network_metrics")).count() == report["gold_network_metrics"]
+
+
+def test_bounded_runs_tile_time(spark, small_root, scratch_dir):
+    import datetime as dt
+
+    from wifiscope.sources.bronze import load_bronze
+
+    b = load_bronze(spark, small_root)
+    start = dt.datetime(2026, 2, 20, 0, 0, tzinfo=dt.timezone.utc)
+    total = 0
+    for k in range(1, 7):
+        as_of = start + dt.timedelta(minutes=30 * k)
+        report = archive.archive_scans(
+            spark, b.scans, b.networks, b.stations, as_of, scratch_dir, until=as_of
+        ).first()
+        total += report["scan_count"]
+    archived = read_archive(spark, scratch_dir)
+    expected = b.scans.where(
+        (F.col("received_at") >= F.lit(start)) & (F.col("received_at") < F.lit(start + dt.timedelta(hours=3)))
+    )
+    assert archived.count() == total == expected.count()
+    assert archived.select("scan_id").distinct().count() == total
