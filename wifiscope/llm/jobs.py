@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wifiscope.llm import language
+from wifiscope.llm import language, line_runs, nearest, url_filter, warc
+from wifiscope.session import fresh_run_dir
+from wifiscope.sources.tables import remove_own_folder, stage_table
 
 
 def language_predictions(spark: SparkSession, root: str) -> DataFrame:
@@ -14,3 +16,49 @@ def language_predictions(spark: SparkSession, root: str) -> DataFrame:
     prototypes = language.learn_prototypes(documents.where(~language.held_out()))
     found = language.identify_languages(documents.select("doc_id", "text"), prototypes)
     return found.select("doc_id", language.held_out().alias("held_out"), "lang_pred", "score")
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 largest inner products of every twentieth embedding with all others, in whole 64ths."""
+    embeddings = spark.read.parquet(f"{root}/embeddings.parquet")
+    vectors = embeddings.select("vec_id", nearest.quantized("embedding").alias("vector"))
+    return nearest.exact_top_k(vectors.where("vec_id % 20 = 0"), vectors, k=20)
+
+
+#: Host, path and verdict of the site rules for crawled pages.
+SITE_RULES = (
+    ("net", "/", "block"),
+    ("example.net", "/en/", "allow"),
+    ("example.com", "/de/", "block"),
+    ("org", "/fr/", "allow"),
+)
+
+
+def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each crawled page may be used, by the site rules and its host's standing."""
+    rules = spark.createDataFrame(SITE_RULES, "host string, path string, verdict string")
+    return url_filter.judge_urls(spark.read.parquet(f"{root}/pages.parquet"), rules)
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Archive every crawled page, read the archives back and describe each page's payload from them."""
+    pages = spark.read.parquet(f"{root}/pages.parquet")
+    folder = fresh_run_dir(spark, "archive")
+    warc.write_archive(pages.select(F.col("page_id").alias("id"), F.col("url").alias("target"), F.col("html").cast("binary").alias("payload")), folder)
+    number = lambda column: F.regexp_extract(column, r"([0-9-]+)$", 1).cast("long")
+    read = warc.reassembled(warc.read_records(spark, folder)).select(
+        number("record_id").alias("page_id"), F.octet_length("payload").cast("long").alias("payload_bytes"),
+        F.sha2("payload", 256).alias("payload_digest"), F.col("type").alias("record_type"), number("refers_to").alias("refers_to"),
+    )
+    found, _ = stage_table(spark, read, "archived")
+    remove_own_folder(spark, folder)
+    first = found.select(F.col("page_id").alias("refers_to"), F.col("payload_bytes").alias("first_bytes"), F.col("payload_digest").alias("first_digest"))
+    revisits = found.where("record_type = 'revisit'").join(first, "refers_to", "left")
+    revisits = revisits.select("page_id", F.col("first_bytes").alias("payload_bytes"), F.col("first_digest").alias("payload_digest"), "record_type", "refers_to")
+    return found.where("record_type <> 'revisit'").unionByName(revisits)
+
+
+def documents_without_repeated_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the runs of three or more lines that an earlier place in the corpus holds."""
+    documents = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
+    return line_runs.remove_repeated_runs(documents)
