@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wifiscope.llm import language, line_runs, nearest, url_filter, warc
+from wifiscope.llm import language, line_runs, nearest, similar_documents, url_filter, warc
 from wifiscope.session import fresh_run_dir
 from wifiscope.sources.tables import remove_own_folder, stage_table
 
@@ -62,3 +62,8 @@ def documents_without_repeated_runs(spark: SparkSession, root: str) -> DataFrame
     """Every document without the runs of three or more lines that an earlier place in the corpus holds."""
     documents = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
     return line_runs.remove_repeated_runs(documents)
+
+
+def similar_document_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that chains of 75 per cent common five-word shingles connect."""
+    return similar_documents.similarity_components(spark.read.parquet(f"{root}/documents.parquet"))
