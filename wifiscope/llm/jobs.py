@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wifiscope.llm import language, line_runs, nearest, similar_documents, url_filter, warc
+from wifiscope.llm import decontamination, language, line_runs, mixing, nearest, personal_data, similar_documents, url_filter, warc
 from wifiscope.session import fresh_run_dir
 from wifiscope.sources.tables import remove_own_folder, stage_table
 
@@ -67,3 +67,47 @@ def documents_without_repeated_runs(spark: SparkSession, root: str) -> DataFrame
 def similar_document_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that chains of 75 per cent common five-word shingles connect."""
     return similar_documents.similarity_components(spark.read.parquet(f"{root}/documents.parquet"))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Every benchmark item that a document contains, up to a few replaced words, and where."""
+    documents, benchmark = (spark.read.parquet(f"{root}/{name}.parquet") for name in ("documents", "benchmark"))
+    return decontamination.benchmark_matches(documents, benchmark)
+
+
+#: Sources that are bulk crawls; all others are curated.
+CRAWLS = ("src0",)
+MIXTURE = {
+    "domain": {"crawl": 0.4, "curated": 0.6},
+    "lang": {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15},
+}
+
+
+def mixture(documents: DataFrame) -> DataFrame:
+    """Documents at the weights of ``MIXTURE``, sources within a language equally, as many words as there are."""
+    domain = F.when(F.col("source").isin(*CRAWLS), "crawl").otherwise("curated")
+    levels = {"domain": domain, "lang": F.col("lang"), "source": F.col("source")}
+    return mixing.mix_sources(documents, levels, MIXTURE)
+
+
+def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents a training run reads in which epoch to meet the target weights."""
+    documents = spark.read.parquet(f"{root}/documents.parquet")
+    return mixture(documents).select("doc_id", "lang", "source", "epoch")
+
+
+def documents_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data of every document: proven spans counted by kind and hashed, and all spans as text."""
+    documents = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
+    spans = personal_data.personal_spans(documents)
+    kinds = personal_data.KINDS
+    order = F.array_position(F.array(*map(F.lit, kinds)), F.col("kind"))
+    listed = F.struct(order.alias("order"), "start", "end", "kind", "proven")
+    counts = [F.count_if((F.col("kind") == k) & F.col("proven")).alias(f"n_{k}") for k in kinds]
+    found = spans.groupBy("doc_id").agg(*counts, F.array_sort(F.collect_list(listed)).alias("spans"))
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    every = documents.select("doc_id").join(found, "doc_id", "left").withColumn("spans", F.coalesce("spans", F.array()))
+    return every.fillna(0, [f"n_{k}" for k in kinds]).select(
+        "doc_id", *(f"n_{k}" for k in kinds),
+        F.sha2(joined(F.filter("spans", lambda s: s["proven"])), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"),
+    )

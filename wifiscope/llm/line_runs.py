@@ -30,8 +30,8 @@ def _ranked(pairs: DataFrame, keys: list[str], label: str) -> DataFrame:
     Equal keys are counted before the sort, which therefore sees each key once.
     """
     repeated = pairs.groupBy(*keys).agg(F.count("*").alias("n")).where("n > 1").select(*keys)
-    order, _ = stage_table(pairs.sparkSession, repeated.orderBy(*keys).withColumn("rank", F.monotonically_increasing_id()), label)
-    return pairs.join(order, keys).select("doc_id", "line", "rank")
+    order, _ = stage_table(pairs.sparkSession, repeated.orderBy(*keys).withColumn("place", F.monotonically_increasing_id()), label)
+    return pairs.join(order, keys).select("doc_id", "line", F.col("place").alias("rank"))
 
 
 def repeated_runs(lines: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:

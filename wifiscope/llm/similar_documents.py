@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wifiscope.llm.components import connected_components
+from wifiscope.llm.prefilter import with_likely_partner
 from wifiscope.llm.words import shingle_sets
 from wifiscope.sources.tables import stage_table
 
@@ -211,30 +212,33 @@ def _labelled(rows: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _blocks(rows: DataFrame, tile: int) -> DataFrame:
-    """The rows with the number of blocks that their candidate group needs, and the block of each."""
-    sizes = rows.groupBy("candidate").agg(F.ceil(F.sum(F.octet_length("shingles")) / (8 * tile)).cast("int").alias("blocks"))
-    return rows.join(sizes, "candidate").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
+    """Rows (candidate, doc_id, n_shingles, ...) with the number of blocks that their group needs, and the block of each."""
+    sizes = rows.groupBy("candidate").agg(F.ceil(F.sum("n_shingles") / tile).cast("int").alias("blocks"))
+    return rows.drop("blocks", "block").join(sizes, "candidate").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
 
 
 def links_of_candidates(rows: DataFrame, percent: int = PERCENT, tile: int = TILE_SHINGLES) -> DataFrame:
-    """Links (a, b) that connect what is connected among the sets (candidate, doc_id, shingles) of each group."""
+    """Links (a, b) that connect what is connected within each group of sets.
+
+    ``rows`` has candidate, doc_id, n_shingles, blocks, block and shingles.
+    """
     spark = rows.sparkSession
-    rows = _blocks(rows, tile).withColumn("label", F.col("doc_id")).withColumn("outside", F.lit(True))
-    total = rows.agg(F.coalesce(F.sum(F.octet_length("shingles")), F.lit(0)), F.max("blocks")).first()
-    small = F.struct(F.lit(None).cast("long").alias("candidate"), F.pmod(F.xxhash64("candidate"), F.lit(-(-total[0] // (8 * tile)) or 1)).alias("block"))
+    rows = rows.withColumn("label", F.col("doc_id")).withColumn("outside", F.lit(True))
+    total = rows.agg(F.coalesce(F.sum("n_shingles"), F.lit(0)), F.max("blocks")).first()
+    small = F.struct(F.lit(None).cast("long").alias("candidate"), F.pmod(F.xxhash64("candidate"), F.lit(-(-total[0] // tile) or 1)).alias("block"))
     own = F.when(F.col("blocks") == 1, small).otherwise(F.struct("candidate", "block"))
     links, _ = stage_table(spark, _tile_links(rows.withColumn("tile", own), percent), "similar-links")
     if (total[1] or 1) == 1:
         return links
     large = rows.where("blocks > 1")
     before = large.count()
-    leaders = _labelled(large, links).where("label = doc_id").select("candidate", "doc_id", "shingles")
+    leaders = _labelled(large, links).where("label = doc_id")
     if leaders.count() < before / 2:
-        links = links.union(links_of_candidates(leaders, percent, tile))
+        links = links.union(links_of_candidates(_blocks(leaders, tile), percent, tile))
     large, _ = stage_table(spark, _labelled(large, links), "similar-groups")
     sizes = large.groupBy("candidate", "label").agg(F.count("*").alias("n"))
     main = sizes.groupBy("candidate").agg(F.max_by("label", F.struct("n", "label")).alias("main"))
-    outside = large.drop("blocks", "block").join(main, "candidate").where("label <> main").drop("main")
+    outside = large.join(main, "candidate").where("label <> main").drop("main")
     outside, _ = stage_table(spark, _blocks(outside, tile), "similar-rest")
     asked = outside.groupBy("candidate").agg(F.max("blocks").alias("asked"))
     every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n).cast("long") - 1))
@@ -272,10 +276,12 @@ def similarity_components(
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = pa.array([own.tobytes() for own in shingle_sets(batch.column("text"), words)], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column("candidate"), batch.column("doc_id"), found], ["candidate", "doc_id", "shingles"])
+            yield batch.drop_columns(["text"]).append_column("shingles", found)
 
-    candidates = texts.join(near.select(F.col("id").alias("doc_id"), F.col("component").alias("candidate")), "doc_id")
-    rows, _ = stage_table(spark, candidates.select("candidate", "doc_id", "text").mapInArrow(sets, "candidate long, doc_id long, shingles binary"), "shingle-sets")
+    near = near.select(F.col("id").alias("doc_id"), F.col("component").alias("candidate")).join(profiles.select("doc_id", "n_shingles"), "doc_id")
+    near, _ = stage_table(spark, _blocks(near, tile).select("candidate", "doc_id", "n_shingles", "blocks", "block"), "similar-candidates")
+    candidates = with_likely_partner(texts, near, "doc_id").join(near, "doc_id").select(*near.columns, "text")
+    rows, _ = stage_table(spark, candidates.mapInArrow(sets, "candidate long, doc_id long, n_shingles long, blocks int, block long, shingles binary"), "shingle-sets")
     joined = connected_components(links_of_candidates(rows, percent, tile))
 
     merged = classes.join(joined.withColumnRenamed("id", "first_id"), "first_id", "left")

@@ -18,6 +18,8 @@ BASE = np.uint64(0x9E3779B97F4A7C15)
 BYTES = np.random.default_rng(7).integers(1, 2**63, 256, np.uint64)
 BYTES[ord("A") : ord("Z") + 1] = BYTES[ord("a") : ord("z") + 1]
 SPACES = np.isin(np.arange(256), [32, *range(9, 14)])
+#: With these gaps words are runs of ASCII letters, digits and all characters beyond ASCII.
+PUNCTUATION = ~np.array([b > 127 or chr(b).isalnum() for b in range(256)])
 _powers: dict[str, np.ndarray] = {}
 
 
@@ -46,27 +48,21 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return joined, offsets - offsets[0]
 
 
-def _word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _word_bounds(data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First byte of every word and the byte after it; words end where their text ends."""
-    edge = np.ones(len(data) + 1, bool)
-    edge[1:-1] = SPACES[data[:-1]]
-    edge[offsets] = True
-    inside = ~SPACES[data]
-    starts = np.flatnonzero(inside & edge[:-1])
-    after = np.ones(len(data), bool)
-    after[:-1] = ~inside[1:]
-    after |= _marked(len(data), offsets - 1)
-    return starts, np.flatnonzero(inside & after) + 1
+    inside = ~gaps[data]
+    cut = np.zeros(len(data) + 1, bool)
+    cut[offsets] = True
+    starts = inside & (cut[:-1] | ~np.append(False, inside[:-1]))
+    ends = inside & (cut[1:] | ~np.append(inside[1:], False))
+    return np.flatnonzero(starts), np.flatnonzero(ends) + 1
 
 
-def _marked(size: int, places: np.ndarray) -> np.ndarray:
-    marks = np.zeros(size, bool)
-    marks[places[(places >= 0) & (places < size)]] = True
-    return marks
+def word_hashes(column: pa.Array, gaps: np.ndarray = SPACES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For runs of texts: index of the first text, hashes of all words, and where each text's words begin and the last end.
 
-
-def word_hashes(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For runs of texts: index of the first text, hashes of all words, and where each text's words begin and the last end."""
+    ``gaps`` tells for every byte whether it lies between words.
+    """
     data, offsets = utf8(column)
     first = 0
     while first < len(column):
@@ -74,7 +70,7 @@ def word_hashes(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
         cuts = offsets[first : last + 1] - offsets[first]
         part = data[offsets[first] : offsets[last]]
         if len(part):
-            starts, ends = _word_bounds(part, cuts)
+            starts, ends = _word_bounds(part, cuts, gaps)
             up, down = _power(len(part))
             sums = np.append(np.uint64(0), np.cumsum(BYTES[part] * up[: len(part)], dtype=np.uint64))
             hashes = mixed((sums[ends] - sums[starts]) * down[starts])
