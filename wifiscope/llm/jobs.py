@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wifiscope.llm import decontamination, language, line_runs, mixing, nearest, personal_data, similar_documents, url_filter, warc
+from wifiscope.llm import decontamination, language, line_runs, long_repeats, mixing, nearest, personal_data, similar_documents, url_filter, warc
 from wifiscope.session import fresh_run_dir
 from wifiscope.sources.tables import remove_own_folder, stage_table
 
@@ -111,3 +111,10 @@ def documents_personal_data(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", *(f"n_{k}" for k in kinds),
         F.sha2(joined(F.filter("spans", lambda s: s["proven"])), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"),
     )
+
+
+def documents_without_long_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What remains of every document without strings of 400 bytes that begin more than once in the corpus."""
+    found = long_repeats.remove_long_repeats(spark.read.parquet(f"{root}/documents.parquet"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

@@ -37,10 +37,11 @@ def may_hold(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return found
 
 
-def with_likely_partner(rows: DataFrame, partners: DataFrame, column: str) -> DataFrame:
-    """Rows whose ``column`` may occur in ``partners``; only rows without a partner are left out.
+def by_likely_partner(rows: DataFrame, partners: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
+    """Rows whose ``column`` may occur in ``partners``, and the others, which surely have no partner.
 
-    The more partners, the more other rows pass; a join must still follow.
+    The more partners, the more other rows are among the first; a join must
+    still follow.
     """
     bitmap = key_bitmap(partners.select(F.xxhash64(column).alias("key")))
 
@@ -48,4 +49,4 @@ def with_likely_partner(rows: DataFrame, partners: DataFrame, column: str) -> Da
     def likely(keys: pd.Series) -> pd.Series:
         return pd.Series(may_hold(bitmap, keys.to_numpy().view(np.uint64)))
 
-    return rows.where(likely(F.xxhash64(column)))
+    return rows.where(likely(F.xxhash64(column))), rows.where(~likely(F.xxhash64(column)))

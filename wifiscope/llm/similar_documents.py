@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wifiscope.llm.components import connected_components
-from wifiscope.llm.prefilter import with_likely_partner
+from wifiscope.llm.prefilter import by_likely_partner
 from wifiscope.llm.words import shingle_sets
 from wifiscope.sources.tables import stage_table
 
@@ -280,7 +280,8 @@ def similarity_components(
 
     near = near.select(F.col("id").alias("doc_id"), F.col("component").alias("candidate")).join(profiles.select("doc_id", "n_shingles"), "doc_id")
     near, _ = stage_table(spark, _blocks(near, tile).select("candidate", "doc_id", "n_shingles", "blocks", "block"), "similar-candidates")
-    candidates = with_likely_partner(texts, near, "doc_id").join(near, "doc_id").select(*near.columns, "text")
+    likely, _ = by_likely_partner(texts, near, "doc_id")
+    candidates = likely.join(near, "doc_id").select(*near.columns, "text")
     rows, _ = stage_table(spark, candidates.mapInArrow(sets, "candidate long, doc_id long, n_shingles long, blocks int, block long, shingles binary"), "shingle-sets")
     joined = connected_components(links_of_candidates(rows, percent, tile))
 
