@@ -75,6 +75,17 @@ def _proven() -> Column:
     )
 
 
+def _matches(pieces: str, kind: str, strict: bool) -> Column:
+    """Spans at the even pieces of a text that was split around its matches; null if there are none."""
+    piece = lambda at: F.element_at(pieces, at)
+    span = lambda at: F.struct(
+        F.lit(kind).alias("kind"), F.lit(strict).alias("strict"), at.alias("at"), F.length(piece(at - 1)).alias("gap"), piece(at).alias("match"),
+        F.right(piece(at - 1), F.lit(CONTEXT)).alias("before"), F.left(piece(at + 1), F.lit(CONTEXT)).alias("after"),
+    )
+    last = F.greatest(F.size(pieces) - 1, F.lit(2))
+    return F.when(F.size(pieces) > 2, F.transform(F.sequence(F.lit(2), last, F.lit(2)), span))
+
+
 def candidate_spans(texts: DataFrame) -> DataFrame:
     """Every generator's matches in texts (doc_id, text).
 
@@ -87,15 +98,7 @@ def candidate_spans(texts: DataFrame) -> DataFrame:
     generators += [(kind, False, plain, pattern) for kind, pattern in LOOSE.items()]
     pieces = [F.split(F.regexp_replace(source, pattern, f"{MARK}$0{MARK}"), MARK).alias(f"p{i}") for i, (_, _, source, pattern) in enumerate(generators)]
     rows = texts.where("doc_id is not null and text is not null").select("doc_id", *pieces)
-    found = []
-    for i, (kind, strict, _, _) in enumerate(generators):
-        piece = lambda at, i=i: F.element_at(f"p{i}", at)
-        span = lambda at, kind=kind, strict=strict, piece=piece: F.struct(
-            F.lit(kind).alias("kind"), F.lit(strict).alias("strict"), at.alias("at"), F.length(piece(at - 1)).alias("gap"), piece(at).alias("match"),
-            F.right(piece(at - 1), F.lit(CONTEXT)).alias("before"), F.left(piece(at + 1), F.lit(CONTEXT)).alias("after"),
-        )
-        several = F.size(f"p{i}") > 2
-        found.append(F.when(several, F.transform(F.sequence(F.lit(2), F.greatest(F.size(f"p{i}") - 1, F.lit(2)), F.lit(2)), span)))
+    found = [_matches(f"p{i}", kind, strict) for i, (kind, strict, _, _) in enumerate(generators)]
     spans = rows.select("doc_id", F.explode(F.flatten(F.array_compact(F.array(*found)))).alias("span")).select("doc_id", "span.*")
     ended = F.sum(F.col("gap") + F.length("match")).over(Window.partitionBy("doc_id", "kind", "strict").orderBy("at"))
     spans = spans.withColumn("end", ended).withColumn("start", F.col("end") - F.length("match"))
