@@ -38,8 +38,8 @@ from wifiscope.sources.tables import stage_table
 WORDS = 5
 PERCENT = 75
 #: Shingles that one task counts or compares at a time.
-TILE_SHINGLES = 1 << 21
-PACK_SHINGLES = 1 << 20
+TILE_SHINGLES = 1 << 20
+PACK_SHINGLES = 1 << 19
 
 
 def _least_common(size: int | np.ndarray, percent: int) -> int | np.ndarray:

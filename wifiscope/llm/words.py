@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Texts are hashed together up to this many bytes; a longer text on its own.
-BATCH_BYTES = 1 << 21
+BATCH_BYTES = 1 << 19
 BASE = np.uint64(0x9E3779B97F4A7C15)
 BYTES = np.random.default_rng(7).integers(1, 2**63, 256, np.uint64)
 BYTES[ord("A") : ord("Z") + 1] = BYTES[ord("a") : ord("z") + 1]
