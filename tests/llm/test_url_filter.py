@@ -14,12 +14,12 @@ def _judged(spark, pages):
 
 def test_rules_and_odd_urls(spark):
     urls = [
-        "HTTPS://A.Example.NET/en/x?q=/de/", "http://a.example.net/de/", "http://a.example.net", "http://notnet/", None, "", "no scheme",
+        "HTTPS://A.Example.NET/en/x?q=/de/", "http://a.example.net/de/", "http://solo.net", "http://notnet/", None, "", "no scheme",
         "x://ÄB.net/#f", "http://example.net/en", "http://x.bad.org/a", "http://x.bad.org/a",
     ]
     found = _judged(spark, [(i, url, None, "clash") for i, url in enumerate(urls)])
     assert [(found[i].host, found[i].path, found[i].rule, found[i].verdict) for i in range(len(urls))] == [
-        ("a.example.net", "/en/x", "example.net/en/", "allow"), ("a.example.net", "/de/", "net/", "block"), ("a.example.net", "", None, "allow"),
+        ("a.example.net", "/en/x", "example.net/en/", "allow"), ("a.example.net", "/de/", "net/", "block"), ("solo.net", "", None, "allow"),
         ("notnet", "/", None, "allow"), ("", "", None, "allow"), ("", "", None, "allow"), ("", "", None, "allow"),
         ("Äb.net", "/", "net/", "block"), ("example.net", "/en", "net/", "block"), ("x.bad.org", "/a", "bad.org/", "block"), ("x.bad.org", "/a", "bad.org/", "block"),
     ]

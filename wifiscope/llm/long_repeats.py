@@ -38,7 +38,7 @@ LENGTH = 400
 #: Strings that begin in this many bytes are looked at together; their places need 20 bits.
 PIECE_BYTES = 1 << 19
 PLACE_BITS = np.uint64((1 << 20) - 1)
-PART_KEYS = 1 << 21
+PART_KEYS = 1 << 20
 EXACT_BYTES = np.random.default_rng(11).integers(1, 2**63, 256, np.uint64)
 FACTORS = [np.uint64(x | 1) for x in np.random.default_rng(12).integers(1, 2**63, 3).tolist()]
 

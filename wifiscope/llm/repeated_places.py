@@ -49,11 +49,12 @@ def repeated_places(rows: DataFrame, keyed: Callable[[Iterator[pa.RecordBatch]],
             docs, places, keys = (np.concatenate(c) for c in zip(*found))
             order = np.argsort(keys, kind="stable")
             first = np.append(True, np.diff(keys[order]) != 0)
-            again = np.append(~first[1:], False)[first]
-            own, rest = order[first], order[~first]
-            own_parts = ((keys[own] >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int32)
-            yield dealt(own_parts, keys=keys[own], docs=docs[own], places=places[own], times=1 + again.astype(np.uint8))
-            yield dealt(home(docs[rest]), keys=keys[rest], docs=docs[rest], places=places[rest], times=np.zeros(len(rest), np.uint8))
+            times = np.zeros(len(keys), np.uint8)
+            times[order[first]] = 1 + np.append(~first[1:], False)[first].astype(np.uint8)
+            # Entries stay in the order of documents and places, which compresses well.
+            known = times == 0
+            part = np.where(known, home(docs), ((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int32))
+            yield dealt(part, keys=np.where(known, np.uint64(0), keys), docs=docs, places=places, times=times)
 
         found, size = [], 0
         for some in keyed(batches):
