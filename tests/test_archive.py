@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
 
@@ -10,8 +11,9 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_same_rows, duck_rows, spark_rows
 from wifiscope.operators import cleaning, documents, metrics
 from wifiscope.plans import archive, jobs
-from wifiscope.sources.archive import read_archive
+from wifiscope.sources.archive import read_archive, write_object
 from wifiscope.sources.bronze import load_bronze
+from wifiscope.sources.tables import read_table
 
 AFTER_ALL_DATA = "2026-03-05 00:00:00"
 
@@ -37,6 +39,8 @@ def test_archive_report_and_rerun_replaces(spark, small_root, scratch_dir):
     stored = read_archive(spark, scratch_dir, first["archive_key"])
     assert stored.count() == first["scan_count"]
     assert stored.select("scan_id").distinct().count() == first["scan_count"]
+    lines = [json.loads(x.value) for x in spark.read.text(os.path.join(scratch_dir, "2026/02/20/12-00.json")).collect()]
+    assert len(lines) == first["scan_count"] and all(x["scan_id"] for x in lines)
 
 
 def test_empty_batch_writes_nothing(spark, small_root, scratch_dir):
@@ -78,11 +82,22 @@ def test_backfill_tiles_every_timed_scan_once(spark, small_root, scratch_dir):
     assert read_archive(spark, scratch_dir).count() == archived
 
 
+def test_backfill_drops_objects_of_half_hours_that_lost_their_scans(spark, small_root, scratch_dir):
+    b = load_bronze(spark, small_root)
+    first = archive.archive_backfill(spark, b.scans, b.networks, b.stations, scratch_dir).collect()
+    lost = first[0]
+    left = b.scans.where(~F.col("received_at").between(lost["window_start"], lost["window_start"] + dt.timedelta(minutes=30)))
+    assert os.path.exists(os.path.join(scratch_dir, lost["archive_key"]))
+    archive.archive_backfill(spark, left, b.networks, b.stations, scratch_dir)
+    assert not os.path.exists(os.path.join(scratch_dir, lost["archive_key"]))
+    assert read_archive(spark, scratch_dir).count() == left.where("received_at is not null").count()
+
+
 def test_archive_network_rows_flatten(spark, small_root, scratch_dir):
     b = load_bronze(spark, small_root)
     docs = documents.build_documents(b.scans, b.networks, b.stations, subset=False)
-    archive.write_archive(docs.withColumn("archive_key", F.lit("all.json")), scratch_dir)
-    rows = archive.archive_network_rows(spark, scratch_dir)
+    write_object(docs, scratch_dir, "2026/03/01/00-00.json")
+    rows = archive.network_rows(read_archive(spark, scratch_dir))
     expected = duck_rows(
         f"""WITH d AS ({documents.ALL_SCAN_DOCUMENTS_SQL})
         SELECT scan_id, device_id, received_at, unnest(networks, recursive := true) FROM d""",
@@ -100,7 +115,7 @@ def test_full_refresh_counts_and_rerun(spark, small_root, scratch_dir):
     assert first["archive"] == jobs.scan_documents(spark, small_root).count()
     again = {r["product"]: r["row_count"] for r in jobs.full_refresh(spark, small_root, output_root=scratch_dir).collect()}
     assert again == first
-    stored = spark.read.parquet(os.path.join(scratch_dir, "gold_network_metrics"))
+    stored = read_table(spark, os.path.join(scratch_dir, "gold_network_metrics"))
     assert stored.count() == first["gold_network_metrics"]
 
 
@@ -123,14 +138,10 @@ def test_failed_archive_does_not_stop_silver_and_gold(spark, small_root, scratch
     report = {r["product"]: r["row_count"] for r in jobs.full_refresh(spark, small_root, output_root=scratch_dir).collect()}
     assert report["archive"] is None
     assert report["silver_networks"] > 0 and report["silver_stations"] > 0 and report["gold_network_metrics"] > 0
-    assert spark.read.parquet(os.path.join(scratch_dir, "gold_network_metrics")).count() == report["gold_network_metrics"]
+    assert read_table(spark, os.path.join(scratch_dir, "gold_network_metrics")).count() == report["gold_network_metrics"]
 
 
 def test_bounded_runs_tile_time(spark, small_root, scratch_dir):
-    import datetime as dt
-
-    from wifiscope.sources.bronze import load_bronze
-
     b = load_bronze(spark, small_root)
     start = dt.datetime(2026, 2, 20, 0, 0, tzinfo=dt.timezone.utc)
     total = 0

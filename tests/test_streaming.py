@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_same_rows, spark_rows
 from wifiscope.operators import cleaning, documents, incremental, metrics
 from wifiscope.plans import streaming_jobs
+from wifiscope.sources import tables
 from wifiscope.sources.bronze import load_bronze, read_bronze_table, table_path
+from wifiscope.sources.tables import read_table
 from wifiscope.streaming import archive as archive_stream
 from wifiscope.streaming import sensors as sensor_stream
 from wifiscope.streaming import tables as table_stream
@@ -143,10 +145,10 @@ def test_merges_are_idempotent(spark, odd_root, scratch_dir):
     first, second = incremental.split_batches(b.networks, streaming_jobs.REPLAY_SPLIT_AT)
     silver, gold = os.path.join(scratch_dir, "silver"), os.path.join(scratch_dir, "gold")
     incremental.merge_silver(spark, silver, first, "bssid", bucket_ids=512)
-    incremental.build_gold(spark, silver, gold)
-    for _ in range(2):
-        windows = incremental.merge_silver(spark, silver, second, "bssid", bucket_ids=512)
-        incremental.refresh_gold_windows(spark, silver, gold, windows)
+    incremental.refresh_gold(spark, silver, gold)
+    for k in range(2):
+        merge = incremental.merge_silver(spark, silver, second, "bssid", bucket_ids=512, windows_dir=f"{scratch_dir}/windows-{k}")
+        incremental.refresh_gold(spark, silver, gold, merge)
     batch_silver = cleaning.silver_networks(b.networks)
     assert_same_rows(spark_rows(incremental.read_stored_silver(spark, silver, "bssid")), spark_rows(batch_silver))
     assert_same_rows(
@@ -171,7 +173,7 @@ def test_gold_stream_survives_a_crash_between_merge_and_refresh(spark, odd_root,
     landing = os.path.join(scratch_dir, "landing")
     silver, gold = os.path.join(scratch_dir, "silver"), os.path.join(scratch_dir, "gold")
     log, ck = os.path.join(scratch_dir, "alerts"), os.path.join(scratch_dir, "ck")
-    real_refresh = incremental.refresh_gold_windows
+    real_refresh = incremental.refresh_gold
     calls = {"n": 0}
 
     def failing_once(*args, **kwargs):
@@ -185,10 +187,10 @@ def test_gold_stream_survives_a_crash_between_merge_and_refresh(spark, odd_root,
         return table_stream.start_gold_stream(stream, silver, gold, ck, alert_log=log)
 
     land(odd_root, "bronze_networks", landing, ARRIVAL)
-    monkeypatch.setattr(incremental, "refresh_gold_windows", failing_once)
+    monkeypatch.setattr(incremental, "refresh_gold", failing_once)
     with pytest.raises(Exception):
         start().awaitTermination()
-    monkeypatch.setattr(incremental, "refresh_gold_windows", real_refresh)
+    monkeypatch.setattr(incremental, "refresh_gold", real_refresh)
     start().awaitTermination()
 
     b = load_bronze(spark, odd_root)
@@ -199,3 +201,49 @@ def test_gold_stream_survives_a_crash_between_merge_and_refresh(spark, odd_root,
     w = Window.partitionBy("ssid", "window_start").orderBy(F.col("batch_id").desc())
     last = changes.withColumn("_r", F.row_number().over(w)).where("_r = 1 AND active")
     assert_same_rows(spark_rows(last.select("ssid", "window_start", "bssid_count")), spark_rows(final))
+
+
+@pytest.mark.parametrize("dies_in", ["silver", "gold-statistics", "gold"])
+def test_stream_survives_a_crash_just_before_publishing(spark, odd_root, scratch_dir, monkeypatch, dies_in):
+    landing, ck = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "ck")
+    silver, gold = os.path.join(scratch_dir, "silver"), os.path.join(scratch_dir, "gold")
+    start = lambda: table_stream.start_gold_stream(table_stream.reading_stream(spark, landing, "bronze_networks"), silver, gold, ck)
+    land(odd_root, "bronze_networks", landing, ARRIVAL[:3])
+    start().awaitTermination()
+    before = {t: spark_rows(read_table(spark, os.path.join(scratch_dir, t))) for t in ("silver", "gold")}
+
+    def dying(spark, table, *rest):
+        if table == os.path.join(scratch_dir, dies_in):
+            raise RuntimeError("simulated loss of the driver")
+        return tables.publish(spark, table, *rest)
+
+    land(odd_root, "bronze_networks", landing, ARRIVAL[3:])
+    monkeypatch.setattr(incremental, "publish", dying)
+    with pytest.raises(Exception):
+        start().awaitTermination()
+    monkeypatch.undo()
+    assert_same_rows(spark_rows(read_table(spark, os.path.join(scratch_dir, dies_in.partition("-")[0]))), before[dies_in.partition("-")[0]])
+    start().awaitTermination()
+    expected = cleaning.silver_networks(load_bronze(spark, odd_root).networks)
+    assert_same_rows(spark_rows(incremental.read_stored_silver(spark, silver, "bssid")), spark_rows(expected))
+    assert_same_rows(spark_rows(incremental.read_stored_gold(spark, gold)), spark_rows(metrics.gold_network_metrics(expected)))
+
+
+def test_gold_refresh_reads_only_touched_parts(spark, odd_root, scratch_dir, monkeypatch):
+    b = load_bronze(spark, odd_root)
+    silver, gold = os.path.join(scratch_dir, "silver"), os.path.join(scratch_dir, "gold")
+    incremental.merge_silver(spark, silver, b.networks, "bssid", bucket_ids=512)
+    incremental.refresh_gold(spark, silver, gold)
+    day = b.networks.where("received_at >= '2026-02-20' and received_at < '2026-02-21' or received_at is null and scan_id % 50 = 0")
+    louder = day.limit(30).withColumn("rssi", F.lit(-1)).persist()
+    merge = incremental.merge_silver(spark, silver, louder, "bssid", bucket_ids=512, windows_dir=f"{scratch_dir}/windows")
+    read = []
+    monkeypatch.setattr(incremental, "read_table", lambda s, t, schema=None, parts=None: read.append((t, set(parts))) or tables.read_table(s, t, schema, read[-1][1]))
+    incremental.refresh_gold(spark, silver, gold, merge)
+    (_, buckets), (_, pieces) = read
+    assert buckets == set(map(str, merge.buckets)) and len(buckets) < len(tables.current_parts(spark, silver))
+    touched = {str(r[0].date()) if r[0] else "null" for r in merge.windows.collect()}
+    assert {p.partition("/")[2] for p in pieces} == touched and len(touched) < len(tables.current_parts(spark, gold))
+    monkeypatch.undo()
+    everything = incremental.read_stored_silver(spark, silver, "bssid")
+    assert_same_rows(spark_rows(incremental.read_stored_gold(spark, gold)), spark_rows(metrics.gold_network_metrics(everything)))

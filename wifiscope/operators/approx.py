@@ -1,45 +1,49 @@
 """Approximate counts and quantiles for fleet-scale dashboards.
 
 Exact distinct counts need every distinct value of a group in one place;
-HyperLogLog++ sketches (``approx_count_distinct``) and quantile sketches
-(``percentile_approx``) are merged from fixed-size partial states, so a
-hot group costs the same as any other.  The sketch accuracies below keep
-the relative error well inside 5% per row.
+distinct-count sketches (``hll_sketch_agg``, exact for small groups) and
+quantile sketches (``percentile_approx``) are merged from partial states of
+bounded size, so a hot group costs the same as any other.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wifiscope.functions.time import half_hour_start, utc_day
 from wifiscope.operators.sensors import with_sensor
 
-# Relative standard deviation of the distinct-count sketches.
-DISTINCT_RSD = 0.01
+# Binary logarithm of a sketch's registers; 14 gives a relative standard error of 0.8%.
+SKETCH_BITS = 14
 
 # Accuracy of the quantile sketch: the rank error is at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_station_counts(scans: DataFrame, silver_stations: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def _distinct(column: str, sketch_bits: int) -> Column:
+    """Estimated number of distinct values; 0 for a group without any."""
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(column, sketch_bits)), F.lit(0)).cast("double")
+
+
+def approx_station_counts(scans: DataFrame, silver_stations: DataFrame, sketch_bits: int = SKETCH_BITS) -> DataFrame:
     """Estimated distinct client devices per sensor and half hour."""
     return (
         with_sensor(silver_stations, scans)
         .withColumn("window_start", half_hour_start("scan_received_at"))
         .where(F.col("device_id").isNotNull() & F.col("window_start").isNotNull())
         .groupBy("device_id", "window_start")
-        .agg(F.approx_count_distinct("mac", rsd).cast("double").alias("approx_stations"))
+        .agg(_distinct("mac", sketch_bits).alias("approx_stations"))
     )
 
 
-def approx_twin_counts(silver: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_twin_counts(silver: DataFrame, sketch_bits: int = SKETCH_BITS) -> DataFrame:
     """Estimated distinct BSSIDs per network name and half hour."""
     return (
         silver.withColumn("window_start", half_hour_start("received_at"))
         .where(F.col("ssid").isNotNull() & F.col("window_start").isNotNull())
         .groupBy("ssid", "window_start")
-        .agg(F.approx_count_distinct("bssid", rsd).cast("double").alias("approx_bssid_count"))
+        .agg(_distinct("bssid", sketch_bits).alias("approx_bssid_count"))
     )
 
 
@@ -62,7 +66,7 @@ def approx_rssi_quantiles(silver: DataFrame, accuracy: int = QUANTILE_ACCURACY)
 
 
 def approx_daily_distinct_addresses(
-    silver_networks: DataFrame, silver_stations: DataFrame, rsd: float = DISTINCT_RSD
+    silver_networks: DataFrame, silver_stations: DataFrame, sketch_bits: int = SKETCH_BITS
 ) -> DataFrame:
     """Estimated distinct BSSIDs and client MACs heard fleet-wide per UTC day.
 
@@ -77,6 +81,6 @@ def approx_daily_distinct_addresses(
         utc_day("received_at").alias("day"), F.lit(None).cast("string").alias("bssid"), F.col("mac")
     )
     return nets.unionByName(stas).groupBy("day").agg(
-        F.approx_count_distinct("bssid", rsd).cast("double").alias("approx_bssids"),
-        F.approx_count_distinct("mac", rsd).cast("double").alias("approx_stations"),
+        _distinct("bssid", sketch_bits).alias("approx_bssids"),
+        _distinct("mac", sketch_bits).alias("approx_stations"),
     )

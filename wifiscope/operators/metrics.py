@@ -46,32 +46,47 @@ def half_hour_buckets(silver: DataFrame) -> DataFrame:
     return silver.select("id", "received_at", half_hour_start("received_at").alias("window_start"))
 
 
-def signal_stats(silver: DataFrame) -> DataFrame:
-    """Signal summary per (bssid, ssid, encryption, is_open_network, channel, window_start).
-
-    NULL is a key value of its own.  ``scan_count`` counts silver rows, so
-    two spellings of one address in a scan count twice.
-    """
+def partial_stats(silver: DataFrame, *more_keys: str) -> DataFrame:
+    """Sums, counts and bounds of the signal per six-key group and ``more_keys``; such rows can be merged."""
     return (
         with_window_start(silver)
-        .groupBy(*GROUP_KEYS)
+        .groupBy(*GROUP_KEYS, *more_keys)
         .agg(
-            F.sum("rssi").alias("_total"),
-            F.count("rssi").alias("_n"),
+            F.sum("rssi").alias("total_rssi"),
+            F.count("rssi").alias("n_rssi"),
             F.min("rssi").alias("min_rssi"),
             F.max("rssi").alias("max_rssi"),
             F.count(F.lit(1)).alias("scan_count"),
         )
-        .select(
-            *GROUP_KEYS,
-            exact_mean_2dp(F.col("_total"), F.col("_n")).alias("avg_rssi"),
-            "min_rssi",
-            "max_rssi",
-            "scan_count",
-        )
     )
 
 
+def merged_stats(partial: DataFrame) -> DataFrame:
+    """Signal summary per six-key group from partial statistics of any split of the readings."""
+    merged = partial.groupBy(*GROUP_KEYS).agg(
+        F.sum("total_rssi").alias("total_rssi"),
+        F.sum("n_rssi").alias("n_rssi"),
+        F.min("min_rssi").alias("min_rssi"),
+        F.max("max_rssi").alias("max_rssi"),
+        F.sum("scan_count").alias("scan_count"),
+    )
+    return _summary(merged)
+
+
+def _summary(stats: DataFrame) -> DataFrame:
+    mean = exact_mean_2dp(F.col("total_rssi"), F.col("n_rssi")).alias("avg_rssi")
+    return stats.select(*GROUP_KEYS, mean, "min_rssi", "max_rssi", "scan_count")
+
+
+def signal_stats(silver: DataFrame) -> DataFrame:
+    """Signal summary per (bssid, ssid, encryption, is_open_network, channel, window_start).
+
+    NULL is a key value of its own.  ``scan_count`` counts silver rows, so
+    two spellings of one address in a scan count twice.
+    """
+    return _summary(partial_stats(silver))
+
+
 def ssid_bssid_counts(stats: DataFrame) -> DataFrame:
     """Distinct BSSIDs per (ssid, window_start) over signal-stats groups.
 

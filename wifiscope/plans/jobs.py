@@ -125,14 +125,14 @@ def network_rejects(spark: SparkSession, root: str, output_root: str | None = No
     """Store and return the quarantine of dropped access-point readings."""
     out = _out(spark, output_root, "quarantine")
     path = replace_table(cleaning.network_rejects(_networks(spark, root)), f"{out}/network_rejects")
-    return spark.read.parquet(path)
+    return read_table(spark, path)
 
 
 def station_rejects(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
     """Store and return the quarantine of dropped client-device readings."""
     out = _out(spark, output_root, "quarantine")
     path = replace_table(cleaning.station_rejects(_stations(spark, root)), f"{out}/station_rejects")
-    return spark.read.parquet(path)
+    return read_table(spark, path)
 
 
 # ------------------------------------------------------------------ gold

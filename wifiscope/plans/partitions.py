@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wifiscope.functions.time import utc_day
 from wifiscope.sources.bronze import Bronze
@@ -37,7 +38,7 @@ def bronze_daily_partitions(spark: SparkSession, bronze: Bronze, output_root: st
         ("bronze_stations", bronze.stations),
     ):
         path = land_daily(df, f"{output_root}/{name}")
-        stored = spark.read.parquet(path)
+        stored = spark.read.schema(T.StructType([*df.schema.fields, T.StructField("day", T.DateType())])).parquet(path)
         reports.append(
             stored.groupBy(F.col("day").cast("date").alias("day"))
             .agg(F.count(F.lit(1)).alias("row_count"))

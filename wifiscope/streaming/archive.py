@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wifiscope import schemas
 from wifiscope.operators.documents import DOCUMENT_COLUMNS, build_documents, scan_id_range
+from wifiscope.sources.tables import list_names
 
 
 def archive_batch(batch: DataFrame, networks: DataFrame, stations: DataFrame, archive_root: str, batch_id: int) -> int:
@@ -70,5 +71,7 @@ def start_archive_stream(
 
 
 def read_stream_archive(spark: SparkSession, archive_root: str) -> DataFrame:
-    """All documents archived by the stream, with the declared schema."""
+    """All documents archived by the stream, with the declared schema; none before the first."""
+    if not list_names(spark, archive_root):
+        return spark.createDataFrame([], schemas.SCAN_DOCUMENT)
     return spark.read.schema(schemas.SCAN_DOCUMENT).json(archive_root).select(*DOCUMENT_COLUMNS)

@@ -1,12 +1,8 @@
 """Count each sensor's scans per half hour as payloads stream in.
 
-The count is a streaming aggregation, so Spark keeps the running total of
-every (device_id, window_start) in its checkpointed state store and, in
-update mode, emits only the groups a batch changed, with their new totals.
-There is no watermark: a scan that arrives days late still updates its
-own half hour.  Each batch's totals are upserted into the stored table,
-partitioned by day; totals are absolute, so a replayed batch writes the
-same values again.
+Every batch writes its own counts to ``batch_id=<n>`` below the table, and
+readers add them up.  The query keeps no state, a scan that arrives days late
+still counts in its half hour, and a replayed batch replaces its own counts.
 """
 
 from __future__ import annotations
@@ -15,20 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wifiscope.functions.time import half_hour_start, utc_day
-from wifiscope.sources.tables import (
-    overwrite_partitions,
-    path_exists,
-    rebalance_for_partitions,
-    remove_own_folder,
-    stage_table,
-)
+from wifiscope.functions.time import half_hour_start
+from wifiscope.sources.tables import list_names
 
-PARTITION = "window_day"
+COUNTS = "device_id string, window_start timestamp, scans long"
 
 
 def scans_per_half_hour(scans: DataFrame) -> DataFrame:
-    """Streaming (or batch) count of scans per sensor and half hour; NULL times left out."""
+    """Count of scans per sensor and half hour; NULL times left out."""
     return (
         scans.where(F.col("received_at").isNotNull())
         .groupBy("device_id", half_hour_start("received_at").alias("window_start"))
@@ -36,27 +26,6 @@ def scans_per_half_hour(scans: DataFrame) -> DataFrame:
     )
 
 
-def upsert_counts(spark: SparkSession, table: str, updates: DataFrame) -> None:
-    """Replace the stored totals of the updated (device_id, window_start) keys.
-
-    device_id may be NULL and is then a key value of its own.
-    """
-    updates = updates.withColumn(PARTITION, utc_day("window_start"))
-    if not path_exists(spark, table):
-        rebalance_for_partitions(updates, PARTITION).write.mode("overwrite").partitionBy(PARTITION).parquet(table)
-        return
-    stored = spark.read.schema(updates.schema).parquet(table)
-    days = updates.select(PARTITION).distinct()
-    kept = stored.join(days, PARTITION, "left_semi")
-    same_key = kept["device_id"].eqNullSafe(updates["device_id"]) & (
-        kept["window_start"] == updates["window_start"]
-    )
-    kept = kept.join(updates, same_key, "left_anti")
-    staged, path = stage_table(spark, kept.unionByName(updates), "sensor-counts")
-    overwrite_partitions(staged, table, PARTITION)
-    remove_own_folder(spark, path)
-
-
 def start_sensor_activity_stream(
     scans: DataFrame,
     table: str,
@@ -67,22 +36,19 @@ def start_sensor_activity_stream(
     """Maintain the per-sensor half-hour scan counts from a stream of scans."""
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        if not batch.isEmpty():
-            upsert_counts(batch.sparkSession, table, batch)
+        scans_per_half_hour(batch).write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
 
-    writer = (
-        scans_per_half_hour(scans)
-        .writeStream.outputMode("update")
-        .foreachBatch(each_batch)
-        .option("checkpointLocation", checkpoint)
-    )
+    writer = scans.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
 
 
 def read_sensor_counts(spark: SparkSession, table: str) -> DataFrame:
-    """Stored totals: device_id, window_start, scans."""
-    return spark.read.parquet(table).select("device_id", "window_start", "scans")
+    """Counts of all batches so far: device_id, window_start, scans."""
+    if not list_names(spark, table):
+        return spark.createDataFrame([], COUNTS)
+    counts = spark.read.schema(COUNTS).parquet(table)
+    return counts.groupBy("device_id", "window_start").agg(F.sum("scans").alias("scans"))
 
 
 # DuckDB statement of the final counts over a view named bronze_scans.

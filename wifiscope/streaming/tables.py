@@ -2,7 +2,7 @@
 
 Each micro-batch of bronze readings is merged into the stored silver table
 (see :mod:`wifiscope.operators.incremental`).  The gold job then
-recomputes exactly the half hours the merge touched, however late their
+rebuilds the days of the half hours the merge touched, however late their
 readings arrived, and the alert job rewrites the alerts of those half
 hours.  Merges are idempotent, so a batch replayed after a restart
 changes nothing a second time.
@@ -18,7 +18,8 @@ from pyspark.sql.streaming import StreamingQuery
 from wifiscope import schemas
 from wifiscope.operators import incremental
 from wifiscope.operators.metrics import SSID_BSSID_COUNTS_SQL
-from wifiscope.sources.tables import path_exists, remove_own_folder
+from wifiscope.sources.tables import current_parts, path_exists, remove_own_folder
+
 
 def reading_stream(spark: SparkSession, path: str, table: str, files_per_trigger: int | None = None) -> DataFrame:
     """Readings of a bronze child table landing at ``path`` as a file stream."""
@@ -124,20 +125,18 @@ def start_gold_stream(
         batch_dir = f"{work_dir}/batch_id={batch_id}"
         if not path_exists(spark, batch_dir):
             made_here.append((batch_id, batch_dir))
-        windows = incremental.merge_silver(
-            spark, silver_table, batch, "bssid", windows_dir=f"{batch_dir}/windows"
-        )
+        merge = incremental.merge_silver(spark, silver_table, batch, "bssid", windows_dir=f"{batch_dir}/windows")
         before_path = f"{batch_dir}/alerts_before"
         if alert_log is not None and not path_exists(spark, f"{before_path}/_SUCCESS"):
-            if path_exists(spark, gold_table):
-                before = _alerts_in(spark, gold_table, windows)
+            if current_parts(spark, gold_table) is not None:
+                before = _alerts_in(spark, gold_table, merge.windows)
             else:
                 before = spark.createDataFrame([], ALERT_SCHEMA)
             before.write.mode("overwrite").parquet(before_path)
-        incremental.refresh_gold_windows(spark, silver_table, gold_table, windows)
+        incremental.refresh_gold(spark, silver_table, gold_table, merge)
         if alert_log is not None and not path_exists(spark, f"{alert_log}/batch_id={batch_id}/_SUCCESS"):
             before = spark.read.schema(ALERT_SCHEMA).parquet(before_path)
-            emit_alert_updates(spark, before, _alerts_in(spark, gold_table, windows), alert_log, batch_id)
+            emit_alert_updates(spark, before, _alerts_in(spark, gold_table, merge.windows), alert_log, batch_id)
 
     return _start(readings, each_batch, checkpoint, available_now, interval)
 
