@@ -40,6 +40,9 @@ PERCENT = 75
 #: Shingles that one task counts or compares at a time.
 TILE_SHINGLES = 1 << 20
 PACK_SHINGLES = 1 << 19
+#: The table of candidates, of so many bytes a row at most, is sent to all tasks up to this size; beyond it the join shuffles.
+BROADCAST_BYTES = 32 << 20
+CANDIDATE_BYTES = 64
 
 
 def _least_common(size: int | np.ndarray, percent: int) -> int | np.ndarray:
@@ -281,7 +284,8 @@ def similarity_components(
     near = near.select(F.col("id").alias("doc_id"), F.col("component").alias("candidate")).join(profiles.select("doc_id", "n_shingles"), "doc_id")
     near, _ = stage_table(spark, _blocks(near, tile).select("candidate", "doc_id", "n_shingles", "blocks", "block"), "similar-candidates")
     likely, _ = by_likely_partner(texts, near, "doc_id")
-    candidates = likely.join(near, "doc_id").select(*near.columns, "text")
+    small = near.count() * CANDIDATE_BYTES <= BROADCAST_BYTES
+    candidates = likely.join(F.broadcast(near) if small else near, "doc_id").select(*near.columns, "text")
     rows, _ = stage_table(spark, candidates.mapInArrow(sets, "candidate long, doc_id long, n_shingles long, blocks int, block long, shingles binary"), "shingle-sets")
     joined = connected_components(links_of_candidates(rows, percent, tile))
 
