@@ -127,6 +127,22 @@ def gold_network_metrics(silver: DataFrame) -> DataFrame:
     return gold_from_stats(signal_stats(silver))
 
 
+METRICS = ["avg_rssi", "min_rssi", "max_rssi", "scan_count", "ssid_bssid_count", "is_suspicious"]
+
+
+def gold_changes(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Gold rows added, removed or revised between two versions, with both versions' metrics.
+
+    Both versions are grouped together by the six keys, where NULL equals NULL.
+    """
+    sides = [side.select(*GROUP_KEYS, F.lit(name).alias("_side"), F.struct(*METRICS).alias("_m")) for name, side in (("old", earlier), ("new", later))]
+    values = [F.max(F.when(F.col("_side") == name, F.col("_m"))).alias(name) for name in ("old", "new")]
+    both = sides[0].union(sides[1]).groupBy(*GROUP_KEYS).agg(*values)
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("revised")
+    columns = [F.col(f"{name}.{metric}").alias(f"{name}_{metric}") for metric in METRICS for name in ("old", "new")]
+    return both.where(~F.col("old").eqNullSafe(F.col("new"))).select(*GROUP_KEYS, change.alias("change"), *columns)
+
+
 # DuckDB statements over views named like the bronze tables.
 HALF_HOUR_SQL = "make_timestamp(epoch_us(received_at) - epoch_us(received_at) % 1800000000)"
 

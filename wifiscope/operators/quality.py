@@ -148,8 +148,7 @@ def scan_reading_quality(scans: DataFrame, networks: DataFrame, stations: DataFr
     """Per scan: child rows, raw and clean BSSID spellings, invalid signals, broadcast frames."""
     nets = networks.where(F.col("scan_id").isNotNull()).groupBy("scan_id").agg(
         F.count(F.lit(1)).alias("network_rows"),
-        F.countDistinct("bssid").alias("raw_bssids"),
-        F.countDistinct(F.when(has_address("bssid"), normalize_address("bssid"))).alias("clean_bssids"),
+        F.collect_set("bssid").alias("_spellings"),
         _count_if(~plausible_rssi()).alias("_net_invalid"),
     )
     stas = stations.where(F.col("scan_id").isNotNull()).groupBy("scan_id").agg(
@@ -158,6 +157,8 @@ def scan_reading_quality(scans: DataFrame, networks: DataFrame, stations: DataFr
         _count_if(is_broadcast_mac("mac")).alias("broadcast_rows"),
     )
     zero = F.lit(0).cast("long")
+    # A scan has few addresses, so both counts come from one small set.
+    clean = F.array_distinct(F.transform(F.filter("_spellings", lambda a: a != ""), normalize_address))
     joined = (
         scans.select("id")
         .join(nets, scans["id"] == nets["scan_id"], "left")
@@ -167,8 +168,8 @@ def scan_reading_quality(scans: DataFrame, networks: DataFrame, stations: DataFr
         scans["id"],
         F.coalesce("network_rows", zero).alias("network_rows"),
         F.coalesce("station_rows", zero).alias("station_rows"),
-        F.coalesce("raw_bssids", zero).alias("raw_bssids"),
-        F.coalesce("clean_bssids", zero).alias("clean_bssids"),
+        F.coalesce(F.size("_spellings").cast("long"), zero).alias("raw_bssids"),
+        F.coalesce(F.size(clean).cast("long"), zero).alias("clean_bssids"),
         (F.coalesce("_net_invalid", zero) + F.coalesce("_sta_invalid", zero)).alias("invalid_rssi_rows"),
         F.coalesce("broadcast_rows", zero).alias("broadcast_rows"),
     )

@@ -17,7 +17,7 @@ handling), so nothing is collected into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wifiscope.functions.time import half_hour_start
@@ -43,6 +43,10 @@ def vendor_prefix(bssid: Column | str) -> Column:
 FEATURE_KEYS = ["bssid", "ssid", "window_start", "device_id", "_channel", "_security", "_vendor"]
 
 
+# Properties whose rare values under a name are suspicious.
+RARE = ["_channel", "_security", "_vendor"]
+
+
 def rogue_features(scans: DataFrame, silver_networks: DataFrame) -> DataFrame:
     """The one pass over the readings: counts and signal sums per fine group.
 
@@ -67,13 +71,9 @@ def rogue_features(scans: DataFrame, silver_networks: DataFrame) -> DataFrame:
     )
 
 
-def _rarity(shares: DataFrame, key: str, name: str) -> DataFrame:
-    """(ssid, key, 1 - share of the name's readings with that key value)."""
-    per_value = shares.groupBy("ssid", key).agg(F.sum("n").alias("_n"))
-    per_name = shares.groupBy("ssid").agg(F.sum("n").alias("_total"))
-    return per_value.join(per_name, "ssid").select(
-        "ssid", key, (F.lit(1.0) - F.col("_n") / F.col("_total")).alias(name)
-    )
+def _rarity(key: str) -> Column:
+    """1 - the share of a name's readings with this key value, over the table of shares."""
+    return F.lit(1.0) - F.sum("n").over(Window.partitionBy("ssid", key)) / F.sum("n").over(Window.partitionBy("ssid"))
 
 
 def rogue_scores(features: DataFrame) -> DataFrame:
@@ -115,11 +115,8 @@ def rogue_scores(features: DataFrame) -> DataFrame:
     groups = timed.groupBy("bssid", "ssid", "window_start", "_channel", "_security", "_vendor").agg(
         F.sum("n").alias("_n"), F.sum("total").alias("_total")
     )
-    scored = (
-        groups.join(_rarity(shares, "_channel", "_channel_rarity"), ["ssid", "_channel"], "left")
-        .join(_rarity(shares, "_security", "_security_rarity"), ["ssid", "_security"], "left")
-        .join(_rarity(shares, "_vendor", "_vendor_rarity"), ["ssid", "_vendor"], "left")
-    )
+    rarities = shares.select("ssid", *RARE, *(_rarity(key).alias(f"{key}_rarity") for key in RARE))
+    scored = groups.join(rarities, ["ssid", *RARE])
     per_ap = scored.groupBy("bssid", "ssid", "window_start").agg(
         F.sum("_n").alias("readings"),
         (F.sum("_total") / F.sum("_n")).alias("avg_rssi"),

@@ -25,14 +25,15 @@ def _named_windows(gold: DataFrame) -> DataFrame:
     return gold.where(F.col("ssid").isNotNull() & F.col("window_start").isNotNull())
 
 
-def evil_twin_windows(gold: DataFrame) -> DataFrame:
+def evil_twin_windows(groups: DataFrame) -> DataFrame:
     """Names announced by several BSSIDs in one half hour, with the addresses.
 
-    Groups are first reduced to one row per (ssid, window_start, bssid), so
-    the final aggregate sees each address once.
+    ``groups`` are gold rows or signal statistics.  They are first reduced to
+    one row per (ssid, window_start, bssid), so the final aggregate sees each
+    address once.
     """
     per_bssid = (
-        gold.where(F.col("ssid_bssid_count") > 1)
+        _named_windows(groups)
         .groupBy("ssid", "window_start", "bssid")
         .agg(F.max("is_open_network").alias("_open"), F.sum("scan_count").alias("_readings"))
     )
@@ -41,7 +42,7 @@ def evil_twin_windows(gold: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("bssid_count"),
         F.sum(F.col("_open").cast("long")).alias("open_bssids"),
         F.sum("_readings").alias("readings"),
-    )
+    ).where(F.col("bssid_count") > 1)
 
 
 def encryption_mismatch_twins(gold: DataFrame) -> DataFrame:

@@ -14,19 +14,25 @@ real run time.
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wifiscope import schemas
+from wifiscope.functions.time import timestamp_literal, utc_day
 from wifiscope.operators import (
     approx,
     cleaning,
     documents,
     inventory,
+    lookalikes,
     metrics,
+    privacy,
     quality,
     rogue,
     sensors,
+    sites,
     twins,
 )
 from wifiscope.plans import archive, partitions, refresh
@@ -38,6 +44,10 @@ from wifiscope.sources.tables import read_table, replace_table, stage_table
 # Run time used when replaying a stored bronze snapshot without an explicit one.
 REPLAY_AS_OF = dt.datetime(2026, 2, 20, 12, 0, tzinfo=dt.timezone.utc)
 
+# Time of the refresh whose changes are shown when replaying a snapshot.
+REPLAY_SPLIT_AT = dt.datetime(2026, 2, 16, 0, 0, tzinfo=dt.timezone.utc)
+
+
 def _out(spark: SparkSession, output_root: str | None, label: str) -> str:
     return output_root.rstrip("/") if output_root else fresh_run_dir(spark, label)
 
@@ -256,35 +266,31 @@ def _silver_s(spark: SparkSession, root: str) -> DataFrame:
     return cleaning.silver_stations(_stations(spark, root))
 
 
-def _gold(spark: SparkSession, root: str) -> DataFrame:
-    """Gold as stored by the refresh: silver stored first, gold built from it.
+def _groups(spark: SparkSession, root: str, gold_table: str | None) -> DataFrame:
+    """Rows of a stored gold table, or the same groups computed from the readings."""
+    if gold_table:
+        return read_table(use_utc(spark), gold_table, schemas.GOLD_NETWORK_METRICS)
+    return metrics.signal_stats(_silver_n(spark, root))
 
-    Twin reports read gold in several branches (the groups and their twin
-    counts); reading a stored layer means the silver window runs once.
-    """
-    out = _out(spark, None, "gold")
-    gold_path = store_gold_network_metrics(spark, store_silver_networks(spark, root, out), out)
-    return read_table(spark, gold_path, schemas.GOLD_NETWORK_METRICS)
 
-
-def evil_twin_windows(spark: SparkSession, root: str) -> DataFrame:
+def evil_twin_windows(spark: SparkSession, root: str, gold_table: str | None = None) -> DataFrame:
     """Names announced by several access points per half hour, with the addresses."""
-    return twins.evil_twin_windows(_gold(spark, root))
+    return twins.evil_twin_windows(_groups(spark, root, gold_table))
 
 
-def encryption_mismatch_twins(spark: SparkSession, root: str) -> DataFrame:
+def encryption_mismatch_twins(spark: SparkSession, root: str, gold_table: str | None = None) -> DataFrame:
     """Names heard from an open and a different secured access point in one half hour."""
-    return twins.encryption_mismatch_twins(_gold(spark, root))
+    return twins.encryption_mismatch_twins(_groups(spark, root, gold_table))
 
 
-def twin_episodes(spark: SparkSession, root: str) -> DataFrame:
+def twin_episodes(spark: SparkSession, root: str, gold_table: str | None = None) -> DataFrame:
     """Runs of consecutive flagged half hours per name."""
-    return twins.twin_episodes(twins.evil_twin_windows(_gold(spark, root)))
+    return twins.twin_episodes(twins.evil_twin_windows(_groups(spark, root, gold_table)))
 
 
-def new_bssid_for_known_ssid(spark: SparkSession, root: str) -> DataFrame:
+def new_bssid_for_known_ssid(spark: SparkSession, root: str, gold_table: str | None = None) -> DataFrame:
     """Access points that start announcing an already known name."""
-    return twins.new_bssid_for_known_ssid(_gold(spark, root))
+    return twins.new_bssid_for_known_ssid(_groups(spark, root, gold_table))
 
 
 def bssid_attribute_changes(spark: SparkSession, root: str) -> DataFrame:
@@ -292,9 +298,10 @@ def bssid_attribute_changes(spark: SparkSession, root: str) -> DataFrame:
     return twins.bssid_attribute_changes(_silver_n(spark, root))
 
 
-def window_security_summary(spark: SparkSession, root: str) -> DataFrame:
+def window_security_summary(spark: SparkSession, root: str, gold_table: str | None = None) -> DataFrame:
     """Fleet security dashboard per half hour."""
-    return twins.window_security_summary(_gold(spark, root))
+    groups = _groups(spark, root, gold_table)
+    return twins.window_security_summary(groups if gold_table else metrics.gold_from_stats(groups))
 
 
 # ------------------------------------------------------------- inventory
@@ -437,7 +444,35 @@ def gold_relational_export(
     """Replace a relational gold table with gold over all bronze and read it back."""
     use_utc(spark)
     jdbc.replace_table(gold_network_metrics(spark, root), url, table, properties)
-    return jdbc.read_table(spark, url, table, schemas.GOLD_NETWORK_METRICS, properties)
+    return jdbc.read_partitioned(spark, url, table, schemas.GOLD_NETWORK_METRICS, "window_start", properties=properties)
+
+
+def relational_refresh(
+    spark: SparkSession,
+    url: str,
+    as_of: dt.datetime | str = REPLAY_AS_OF,
+    output_root: str | None = None,
+    properties: dict[str, str] | None = None,
+) -> DataFrame:
+    """One scheduled run on the source database: archive, both silver tables and gold.
+
+    Silver and gold replace tables of the same database, each in one
+    transaction; gold is built from the stored silver table.  Reports the stored
+    rows per table and day.
+    """
+    bronze = jdbc.load_bronze(use_utc(spark), url, properties=properties)
+    archive.archive_scans(spark, bronze.scans, bronze.networks, bronze.stations, as_of, f"{_out(spark, output_root, 'refresh')}/archive")
+    stored = lambda table, schema, column: jdbc.read_partitioned(spark, url, table, schema, column, properties=properties)
+    jdbc.replace_atomically(cleaning.silver_networks(bronze.networks), url, "silver_networks", properties)
+    jdbc.replace_atomically(cleaning.silver_stations(bronze.stations), url, "silver_stations", properties)
+    silver = stored("silver_networks", schemas.SILVER_NETWORKS, "id")
+    jdbc.replace_atomically(metrics.gold_network_metrics(silver), url, "gold_network_metrics", properties)
+    days = [
+        silver.select(F.lit("silver_networks").alias("table_name"), utc_day("received_at").alias("day")),
+        stored("silver_stations", schemas.SILVER_STATIONS, "id").select(F.lit("silver_stations"), utc_day("received_at")),
+        stored("gold_network_metrics", schemas.GOLD_NETWORK_METRICS, "window_start").select(F.lit("gold_network_metrics"), utc_day("window_start")),
+    ]
+    return days[0].union(days[1]).union(days[2]).groupBy("table_name", "day").agg(F.count("*").alias("row_count"))
 
 
 def rogue_ap_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
@@ -449,3 +484,51 @@ def rogue_ap_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
     features = rogue.rogue_features(_scans(spark, root), _silver_n(spark, root))
     stored, _ = stage_table(spark, features, "rogue-features")
     return rogue.rogue_scores(stored)
+
+
+# ------------------------------------------------- sites, privacy, changes
+
+
+def site_twin_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct access points per network name, site and half hour."""
+    register = use_utc(spark).read.parquet(f"{root}/sensor_sites.parquet")
+    return sites.site_twin_counts(_silver_n(spark, root), _scans(spark, root), register)
+
+
+def station_pseudonyms(spark: SparkSession, root: str, secret: str | None = None) -> DataFrame:
+    """Client-device readings under pseudonyms that change every day.
+
+    Publish again with the same ``secret`` to get the same pseudonyms; without
+    one, a random secret is used once and forgotten.
+    """
+    return privacy.station_pseudonyms(_silver_s(spark, root), secret or secrets.token_hex(32))
+
+
+def ssid_lookalikes(spark: SparkSession, root: str) -> DataFrame:
+    """Names that differ in one character or in case from another name on air at the same time."""
+    return lookalikes.ssid_lookalikes(_silver_n(spark, root))
+
+
+def gold_refresh_changes(
+    spark: SparkSession, root: str, refreshed_at: dt.datetime | str = REPLAY_SPLIT_AT, output_root: str | None = None
+) -> DataFrame:
+    """What a refresh changed in gold when the readings from ``refreshed_at`` on had arrived.
+
+    The earlier version is published first and read back; it stays readable
+    after the later one replaces it.
+    """
+    readings, table = _networks(spark, root), f"{_out(spark, output_root, 'gold')}/gold_network_metrics"
+    first_new = readings.where(F.col("received_at") >= timestamp_literal(refreshed_at)).agg(F.min("id")).first()[0]
+    known = readings if first_new is None else readings.where(F.col("id") < first_new)
+    versions = []
+    for seen in (known, readings):
+        replace_table(metrics.gold_network_metrics(cleaning.silver_networks(seen)), table)
+        versions.append(read_table(spark, table, schemas.GOLD_NETWORK_METRICS))
+    return metrics.gold_changes(*versions)
+
+
+def archive_restore(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
+    """Write the archive of all history, then restore the bronze tables from it alone."""
+    out = _out(spark, output_root, "restore")
+    archive_backfill(spark, root, f"{out}/archive")
+    return archive.restore_bronze(spark, f"{out}/archive", f"{out}/bronze")
