@@ -57,9 +57,8 @@ def trigrams(text: str) -> np.ndarray:
     return codes[classes[1:-1] != 0]
 
 
-def bundle(codes: np.ndarray, dimensions: int) -> np.ndarray:
-    """Sum of the trigrams' vectors, exact in double precision."""
-    distinct, counts = np.unique(codes, return_counts=True)
+def bundle(distinct: np.ndarray, counts: np.ndarray, dimensions: int) -> np.ndarray:
+    """Sum of the vectors of counted trigrams, exact in double precision."""
     pairs, letters = _vectors(dimensions)
     total = np.zeros(dimensions)
     for start in range(0, len(distinct), 2048):
@@ -87,8 +86,12 @@ def learn_prototypes(
     def bundled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for label, rows in batch.groupby("lang"):
-                codes = np.concatenate([trigrams(t) for t in rows["text"]])
-                yield pd.DataFrame({"lang": [label], "vector": [bundle(codes, dimensions).astype(np.int64)]})
+                counts = np.zeros(CLASSES**3, np.int64)
+                for text in rows["text"]:
+                    distinct, found = np.unique(trigrams(text), return_counts=True)
+                    counts[distinct] += found
+                distinct = np.flatnonzero(counts)
+                yield pd.DataFrame({"lang": [label], "vector": [bundle(distinct, counts[distinct], dimensions).astype(np.int64)]})
 
     labelled = documents.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
     parts = labelled.mapInPandas(bundled, "lang string, vector array<bigint>")
@@ -126,13 +129,14 @@ def identify_languages(
             if not len(codes) or not names:
                 found.append((UNDETERMINED, 0.0))
                 continue
-            vector = bundle(codes, dimensions)
+            vector = bundle(*np.unique(codes, return_counts=True), dimensions)
             cosines = matrix @ vector / max(np.linalg.norm(vector), 1e-9)
             best = int(np.argmax(cosines))
             found.append((names[best], float(min(max(cosines[best], 0.0), 1.0))))
         return pd.DataFrame(found, columns=["lang", "score"])
 
-    guess = predict(F.col(text))
+    # Spark would otherwise predict again for a filter on the result.
+    guess = predict.asNondeterministic()(F.col(text))
     kept = [F.col(f"`{c}`") for c in documents.columns if c not in (lang_pred, score)]
     guessed = documents.select(*kept, guess.alias("_guess"))
     return guessed.select(*kept, F.col("_guess.lang").alias(lang_pred), F.col("_guess.score").alias(score))
