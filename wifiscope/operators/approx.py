@@ -22,8 +22,12 @@ QUANTILE_ACCURACY = 10_000
 
 
 def _distinct(column: str, sketch_bits: int) -> Column:
-    """Estimated number of distinct values; 0 for a group without any."""
-    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(column, sketch_bits)), F.lit(0)).cast("double")
+    """Estimated number of distinct values; 0 for a group without any.
+
+    Sketches skip empty text, which is a value here, so each gets a first character.
+    """
+    marked = F.concat(F.lit("="), F.col(column))
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(marked, sketch_bits)), F.lit(0)).cast("double")
 
 
 def approx_station_counts(scans: DataFrame, silver_stations: DataFrame, sketch_bits: int = SKETCH_BITS) -> DataFrame:
