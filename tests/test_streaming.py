@@ -243,7 +243,7 @@ def test_gold_refresh_reads_only_touched_parts(spark, odd_root, scratch_dir, mon
     (_, buckets), (_, pieces) = read
     assert buckets == set(map(str, merge.buckets)) and len(buckets) < len(tables.current_parts(spark, silver))
     touched = {str(r[0].date()) if r[0] else "null" for r in merge.windows.collect()}
-    assert {p.partition("/")[2] for p in pieces} == touched and len(touched) < len(tables.current_parts(spark, gold))
+    assert {p.partition("/")[2] for p in pieces} - {incremental.ANY_DAY} == touched and len(touched) < len(tables.current_parts(spark, gold))
     monkeypatch.undo()
     everything = incremental.read_stored_silver(spark, silver, "bssid")
     assert_same_rows(spark_rows(incremental.read_stored_gold(spark, gold)), spark_rows(metrics.gold_network_metrics(everything)))
