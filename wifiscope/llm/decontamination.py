@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wifiscope.llm.prefilter import key_bitmap, may_hold
-from wifiscope.llm.words import BASE, PUNCTUATION, mixed, word_hashes
+from wifiscope.llm.words import BASE, PUNCTUATION, mixed, small_batches, word_hashes
 from wifiscope.sources.tables import stage_table
 
 WINDOW = 13
@@ -116,7 +116,7 @@ def benchmark_matches(documents: DataFrame, items: DataFrame, doc_id: str = "doc
 
     def scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("doc_id", pa.int64()), ("words", pa.binary()), ("hits", pa.list_(pa.struct([("seed", pa.int64()), ("at", pa.int32())])))])
-        for batch in batches:
+        for batch in small_batches(batches):
             ids = batch.column("doc_id").to_pylist()
             for first, words, bounds in word_hashes(folded(batch.column("text")), PUNCTUATION):
                 places, hashes = [], []

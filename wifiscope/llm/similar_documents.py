@@ -32,13 +32,13 @@ from pyspark.sql import functions as F
 
 from wifiscope.llm.components import connected_components
 from wifiscope.llm.prefilter import by_likely_partner
-from wifiscope.llm.words import shingle_sets
+from wifiscope.llm.words import shingle_sets, small_batches
 from wifiscope.sources.tables import stage_table
 
 WORDS = 5
 PERCENT = 75
 #: Shingles that one task counts or compares at a time.
-TILE_SHINGLES = 1 << 20
+TILE_SHINGLES = 1 << 21
 PACK_SHINGLES = 1 << 19
 #: The table of candidates, of so many bytes a row at most, is sent to all tasks up to this size; beyond it the join shuffles.
 BROADCAST_BYTES = 32 << 20
@@ -54,7 +54,7 @@ def shingle_profiles(documents: DataFrame, words: int = WORDS) -> DataFrame:
     """(doc_id, n_shingles, set_key) of documents (doc_id, text); equal sets have equal keys."""
 
     def profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             sizes, keys = [], []
             for own in shingle_sets(batch.column("text"), words):
                 sizes.append(len(own))
@@ -107,8 +107,8 @@ def rare_repeated_shingles(documents: DataFrame, total: int, words: int = WORDS,
             parts = ((hashes >> np.uint64(32)) * np.uint64(n_parts) >> np.uint64(32)).astype(np.int32)
             return _packed(parts, np.repeat(np.array(ids, np.int64), lengths), np.repeat(lengths, lengths), hashes.astype(np.uint32), None)
 
-        for batch in batches:
-            ids, sets, size = [], [], 0
+        ids, sets, size = [], [], 0
+        for batch in small_batches(batches):
             for doc_id, own in zip(batch.column("doc_id").to_pylist(), shingle_sets(batch.column("text"), words)):
                 ids.append(doc_id)
                 sets.append(own)
@@ -116,8 +116,8 @@ def rare_repeated_shingles(documents: DataFrame, total: int, words: int = WORDS,
                 if size >= PACK_SHINGLES:
                     yield packed(ids, sets)
                     ids, sets, size = [], [], 0
-            if size:
-                yield packed(ids, sets)
+        if size:
+            yield packed(ids, sets)
 
     def counted(table: pa.Table) -> pa.Table:
         part = table["part"][0].as_py()
@@ -277,7 +277,7 @@ def similarity_components(
     near = connected_components(shared.join(first, "shingle").select(F.col("doc_id").alias("a"), "b"))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             found = pa.array([own.tobytes() for own in shingle_sets(batch.column("text"), words)], pa.binary())
             yield batch.drop_columns(["text"]).append_column("shingles", found)
 
