@@ -30,7 +30,7 @@ def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 
 def unrepeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Cut runs of three or more lines that occur earlier; documents made up of such runs go."""
+    """Cut runs of three lines or over 50 words that occur earlier; documents made up of such runs go."""
     found = line_runs.remove_repeated_runs(docs, n_lines="_lines", n_removed="_removed")
     kept = found.where((F.col("_removed") == 0) | (F.col("_removed") < F.col("_lines")))
     cut = F.when(F.col("_removed") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))

@@ -59,7 +59,7 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def documents_without_repeated_runs(spark: SparkSession, root: str) -> DataFrame:
-    """Every document without the runs of three or more lines that an earlier place in the corpus holds."""
+    """Every document without the runs of three lines or over 50 words that an earlier place in the corpus holds."""
     documents = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
     return line_runs.remove_repeated_runs(documents)
 
