@@ -57,5 +57,26 @@ def test_candidates_like_proven_ones_are_accepted(spark):
     assert spans.where("not proven").count() == 0
 
 
+def test_national_numbers_and_spelled_out_addresses(spark):
+    rng = random.Random(5)
+    digits = lambda n: "".join(rng.choices("0123456789", k=n))
+    name = lambda: "".join(rng.choices("abcdefgh", k=rng.randint(4, 9)))
+    number = lambda: f"{rng.randint(10, 99)} {digits(7)}"
+    texts = [f"call phone +49 {number()} now or write to {name()}@{name()}.org today" for _ in range(600)]
+    texts += [f"total {number()} units, meet (at) noon. Then go" for _ in range(300)]
+    wanted = {}
+    for i in range(len(texts), len(texts) + 500):
+        phone, address = f"0{number()}", f"{name()} (at) {name()} (dot) org"
+        texts.append(f"call phone {phone} now or write to {address} today")
+        wanted[i] = {("phone", phone), ("email", address)}
+    spans = personal_data.personal_spans(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    found = {}
+    for r in spans.where("not proven").collect():
+        found.setdefault(r.doc_id, set()).add((r.kind, texts[r.doc_id][r.start : r.end]))
+    hits = sum(len(own & found.get(i, set())) for i, own in wanted.items())
+    assert hits >= 0.98 * 2 * len(wanted)
+    assert sum(map(len, found.values())) <= 1.01 * hits
+
+
 def test_empty_table(spark):
     assert personal_data.personal_spans(spark.createDataFrame([], "doc_id long, text string")).count() == 0

@@ -4,10 +4,17 @@ Generators propose spans.  Strict ones find e-mail and IP addresses, card and
 phone numbers; what passes its test (number range, check digit, digit count) is
 proven and always reported.  Two loose generators also propose spelled-out
 addresses and numbers without a plus sign.  Gradient-boosted trees learn from
-all candidates of the corpus, counted per combination of format and context
-features, what sets proven spans apart.  The threshold is calibrated on texts
-held out from training, so that accepted candidates are proven ones at the
-wanted precision; unproven candidates above it are reported too.
+the candidates of the corpus, counted per combination of format and context
+features, what sets personal data apart.
+
+Right are proven spans and loose candidates that overlap a proven span of their
+kind, such as the national part of an international number.  Wrong are strict
+matches that fail their test and candidates within proven data of another kind.
+Nothing is known of the other loose candidates: they count as wrong only where
+hardly any candidate of the same form is right, and are left out of the training
+otherwise, however many there are.  The threshold is calibrated on texts held out
+from training, so that accepted candidates are right at the wanted precision;
+unproven candidates above it are reported too.
 
 Patterns run inside Spark SQL.  A match is wrapped in a mark character and the
 text split at the marks, so positions follow from the lengths of the pieces and
@@ -46,7 +53,9 @@ CUES = {
     "phone": r"(?i)\b(?:phone|tel|telephone|call|mobile|fax|cell|contact)\b",
 }
 CONTEXT = 32
-FEATURES = ("kind", "length", "digits", "groups", "marks", "cue", "joined")
+FEATURES = ("kind", "length", "digits", "groups", "spaces", "cue", "joined")
+#: Candidates of which nothing is known count as wrong where less than this share of their form is right.
+LIKELY_SHARE = 0.1
 PRECISION = 0.99
 
 
@@ -106,15 +115,32 @@ def candidate_spans(texts: DataFrame) -> DataFrame:
     return spans.withColumn("proven", _proven())
 
 
+def _overlaps_proven(*keys: str) -> Column:
+    """Whether a span overlaps another, proven one with the same keys."""
+    # The furthest end so far and the next start find it without comparing pairs.
+    place = Window.partitionBy(*keys).orderBy("start", "end", "kind", "strict")
+    ended = F.max(F.when(F.col("proven"), F.col("end"))).over(place.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.min(F.when(F.col("proven"), F.col("start"))).over(place.rowsBetween(1, Window.unboundedFollowing))
+    return F.coalesce(ended > F.col("start"), F.lit(False)) | F.coalesce(begins < F.col("end"), F.lit(False))
+
+
 def _features() -> list[Column]:
-    """Format and context of a span, as small numbers that many spans have in common."""
+    """Format and context of a span, as small numbers that many spans have in common.
+
+    Spelled-out addresses are measured as if written with signs, and national
+    numbers without their leading zero, so both compare with proven spans.
+    """
     cue = reduce(lambda rest, kind: F.when(F.col("kind") == kind, F.col("before").rlike(CUES[kind])).otherwise(rest), KINDS, F.lit(False))
+    address = F.regexp_replace(F.regexp_replace("match", r"\x20?[(\[]at[)\]]\x20?", "@"), r"\x20?[(\[]dot[)\]]\x20?", ".")
+    form = F.when(F.col("kind") == "email", address).when(F.col("kind") == "phone", F.regexp_replace("match", r"^(\(?)0", "$1")).otherwise(F.col("match"))
+    # Digits say nothing about an address.
+    number = F.when(F.col("kind") == "email", "").otherwise(form)
     return [
         reduce(lambda rest, i: F.when(F.col("kind") == KINDS[i], i).otherwise(rest), range(len(KINDS)), F.lit(-1)).alias("kind"),
-        F.least(F.length("match"), F.lit(40)).alias("length"),
-        F.least(F.length(_digits("match")), F.lit(24)).alias("digits"),
-        F.least(F.regexp_count("match", F.lit("[0-9]+")), F.lit(9)).alias("groups"),
-        F.when(F.col("match").rlike("@"), 2).when(F.col("match").startswith("+"), 1).otherwise(0).alias("marks"),
+        F.least(F.length(form), F.lit(40)).alias("length"),
+        F.least(F.regexp_count(number, F.lit("[0-9]")), F.lit(24)).alias("digits"),
+        F.least(F.regexp_count(number, F.lit("[0-9]+")), F.lit(9)).alias("groups"),
+        F.least(F.regexp_count(form, F.lit(r"\x20")), F.lit(9)).alias("spaces"),
         cue.cast("int").alias("cue"),
         (F.col("before").rlike(r"[\p{L}\d]$").cast("int") + F.col("after").rlike(r"^[\p{L}\d]").cast("int")).alias("joined"),
     ]
@@ -123,19 +149,27 @@ def _features() -> list[Column]:
 def accepted_features(spans: DataFrame, precision: float = PRECISION) -> DataFrame:
     """Feature combinations that boosted trees accept: columns FEATURES and score.
 
+    ``spans`` has the columns of ``candidate_spans``, and ``partial`` and
+    ``taken``: whether a span overlaps a proven one of its kind, or of any.
     Trees learn from the spans of four fifths of the documents, the threshold
     from the last fifth: it is the lowest score from which on at least
-    ``precision`` of the spans are proven.  Spans of one kind only, all proven
-    or none, accept nothing.
+    ``precision`` of the spans are right.  If no span is wrong, all forms of right
+    ones are accepted; if none is right, nothing is.
     """
     spark = spans.sparkSession
     held = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0
-    counted = spans.select(held.alias("held"), F.col("proven").cast("double").alias("label"), *_features())
-    counted, _ = stage_table(spark, counted.groupBy("held", "label", *FEATURES).agg(F.count("*").cast("double").alias("weight")), "span-features")
+    right = F.col("proven") | (~F.col("strict") & F.col("partial"))
+    unknown = ~right & ~F.col("strict") & ~F.col("taken")
+    counted = spans.select(held.alias("held"), right.cast("double").alias("label"), unknown.alias("unknown"), *_features())
+    counted = counted.groupBy("held", "label", "unknown", *FEATURES).agg(F.count("*").cast("double").alias("weight"))
+    form = Window.partitionBy(*(f for f in FEATURES if f != "length"))
+    share = F.sum(F.col("weight") * F.col("label")).over(form) / F.sum("weight").over(form)
+    counted = counted.withColumn("share", share).where(~F.col("unknown") | (F.col("share") < LIKELY_SHARE)).drop("unknown", "share")
+    counted, _ = stage_table(spark, counted, "span-features")
     known = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(counted)
     training = known.where("not held")
     if training.select("label").distinct().count() < 2:
-        return counted.select(*FEATURES, F.lit(0.0).alias("score")).limit(0)
+        return counted.where("label = 1").select(*FEATURES, F.lit(1.0).alias("score")).distinct()
     model = GBTClassifier(weightCol="weight", maxIter=12, maxDepth=4, seed=1).fit(training)
     scored = model.transform(known).withColumn("score", F.round(vector_to_array("probability")[1], 3))
     scored, _ = stage_table(spark, scored.select("held", "label", "weight", "score", *FEATURES), "span-scores")
@@ -155,15 +189,10 @@ def personal_spans(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
     a null id are left out.  Ids must be unique; other columns are ignored.
     """
     texts = documents.select(F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{text}`").alias("text"))
-    spans, _ = stage_table(documents.sparkSession, candidate_spans(texts), "personal-spans")
+    spans = candidate_spans(texts).withColumn("partial", _overlaps_proven("doc_id", "kind")).withColumn("taken", _overlaps_proven("doc_id"))
+    spans, _ = stage_table(documents.sparkSession, spans, "personal-spans")
     accepted = accepted_features(spans, precision)
-    keyed = spans.where("not proven").select("doc_id", "start", "end", F.col("kind").alias("name"), *(c.alias(f) for c, f in zip(_features(), FEATURES)))
+    keyed = spans.where("not proven and not taken").select("doc_id", "start", "end", F.col("kind").alias("name"), *(c.alias(f) for c, f in zip(_features(), FEATURES)))
     more = keyed.join(accepted, list(FEATURES)).select("doc_id", F.col("name").alias("kind"), "start", "end", F.lit(False).alias("proven"), "score")
     sure = spans.where("proven").select("doc_id", "kind", "start", "end", "proven", F.lit(1.0).alias("score"))
-    # What reaches into an earlier span, proven ones first, is found by the furthest end so far and the next start.
-    both = sure.union(more.distinct())
-    place = Window.partitionBy("doc_id").orderBy("start", "end", "kind")
-    ended = F.max(F.when(F.col("proven"), F.col("end"))).over(place.rowsBetween(Window.unboundedPreceding, -1))
-    begins = F.min(F.when(F.col("proven"), F.col("start"))).over(place.rowsBetween(1, Window.unboundedFollowing))
-    free = F.coalesce(ended <= F.col("start"), F.lit(True)) & F.coalesce(begins >= F.col("end"), F.lit(True))
-    return both.withColumn("free", free).where("proven or free").drop("free")
+    return sure.union(more.distinct())
