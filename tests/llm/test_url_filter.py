@@ -32,5 +32,16 @@ def test_distrust_runs_against_links(spark):
     assert found[2].distrust == pytest.approx(0.85, abs=0.3) and found[3].distrust == 0
 
 
+def test_trust_spreads_until_it_settles(spark):
+    seeds = spark.createDataFrame([("a", 1.0, 0.0), ("b", 0.0, 0.5), ("alone", 0.0, 1.0)], "host string, trust double, distrust double")
+    edges = spark.createDataFrame([("a", "b", 1.0), ("b", "a", 1.0)], "source string, target string, links double")
+    found = {r.host: (r.trust, r.distrust) for r in url_filter.spread_trust(seeds, edges).collect()}
+    # Two hosts that link to each other return 0.85 * 0.85 of their own score.
+    whole = 1 / (1 - 0.85**2)
+    assert found["a"] == pytest.approx((whole, 0.5 * 0.85 * whole), abs=1e-5)
+    assert found["b"] == pytest.approx((0.85 * whole, 0.5 * whole), abs=1e-5)
+    assert found["alone"] == (0, 1)
+
+
 def test_empty_table(spark):
     assert _judged(spark, []) == {}

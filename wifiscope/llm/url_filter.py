@@ -4,7 +4,9 @@ Rules decide the pages they fit.  Every other page takes the verdict of its
 host.  Hosts with allowed pages are seeds of trust, which follows links as
 personalised PageRank does; hosts with blocked pages are seeds of distrust,
 which runs against the links, so who links to blocked hosts is suspected.  A
-host is blocked when its distrust exceeds its trust by a threshold.
+host is blocked when its distrust exceeds its trust by a threshold.  Both spread
+until no host's score changes any more, so verdicts don't depend on where the
+rounds end.
 
 Edges are the links between hosts in the pages, counted once per pair, and one
 edge each way between a host and its parent domain.  All tables of the graph
@@ -21,7 +23,9 @@ from pyspark.sql import functions as F
 from wifiscope.sources.tables import stage_table
 
 DAMPING = 0.85
-ROUNDS = 8
+#: The spread ends when no score changes by this much within ``STRIDE`` rounds.
+TOLERANCE = 1e-5
+STRIDE = 8
 BLOCK_MARGIN = 0.5
 LINK_HOST = r"""(?i)(?:href|src)\s*=\s*["']?\s*(?:https?:)?//([^/"'?#\s>\\]+)"""
 
@@ -64,12 +68,16 @@ def host_edges(pages: DataFrame, url: str = "url", html: str = "html") -> DataFr
     return edges.groupBy("source", "target").agg(F.sum("links").alias("links"))
 
 
-def spread_trust(seeds: DataFrame, edges: DataFrame, damping: float = DAMPING, rounds: int = ROUNDS) -> DataFrame:
+def spread_trust(seeds: DataFrame, edges: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE) -> DataFrame:
     """Trust along the edges and distrust against them, from seeds (host, trust, distrust).
 
-    Both are in units of one full seed.  The graph is staged in the shared
-    folder, and so is the state after every fourth round.
+    Both are in units of one full seed.  Scores only grow, and what they grow by
+    shrinks with the damping (below 1) in every round, so the rounds end.  The
+    graph is staged in the shared folder, and so is the state after every
+    ``STRIDE`` rounds, when it is compared with the one before.
     """
+    if not (0 <= damping < 1 and tolerance > 0):
+        raise ValueError("the spread ends only with a damping below 1 and a tolerance above 0")
     spark = seeds.sparkSession
     shares = []
     for start, end, trust, distrust in (("source", "target", "share", "0D"), ("target", "source", "0D", "share")):
@@ -78,16 +86,19 @@ def spread_trust(seeds: DataFrame, edges: DataFrame, damping: float = DAMPING, r
         shares.append(share.select("host", F.col(end).alias("to"), F.expr(trust).alias("trust_share"), F.expr(distrust).alias("distrust_share")))
     flows, _ = stage_table(spark, shares[0].union(shares[1]), "host-flows")
     seeds, _ = stage_table(spark, seeds.select("host", "trust", "distrust"), "host-seeds")
-    state = seeds
-    for done in range(1, rounds + 1):
-        moved = flows.join(state, "host").select(
-            F.col("to").alias("host"),
-            (damping * F.col("trust") * F.col("trust_share")).alias("trust"),
-            (damping * F.col("distrust") * F.col("distrust_share")).alias("distrust"),
-        )
-        state = moved.union(seeds).groupBy("host").agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust"))
-        if done % 4 == 0:
-            state, _ = stage_table(spark, state, "host-trust")
+    state, change = seeds, tolerance
+    while change >= tolerance:
+        before = state.select("host", (-F.col("trust")).alias("trust"), (-F.col("distrust")).alias("distrust"))
+        for _ in range(STRIDE):
+            moved = flows.join(state, "host").select(
+                F.col("to").alias("host"),
+                (damping * F.col("trust") * F.col("trust_share")).alias("trust"),
+                (damping * F.col("distrust") * F.col("distrust_share")).alias("distrust"),
+            )
+            state = moved.union(seeds).groupBy("host").agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust"))
+        state, _ = stage_table(spark, state, "host-trust")
+        grown = state.union(before).groupBy("host").agg(F.greatest(F.sum("trust"), F.sum("distrust")).alias("change"))
+        change = grown.agg(F.max("change")).first()[0] or 0.0
     return state
 
 
