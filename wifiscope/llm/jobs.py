@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wifiscope.llm import decontamination, language, line_runs, long_repeats, mixing, nearest, personal_data, similar_documents, url_filter, warc
+from wifiscope.llm import byte_pairs, decontamination, language, line_runs, long_repeats, mixing, nearest, personal_data, ranked_search, similar_documents, spelling, url_filter, warc
 from wifiscope.session import fresh_run_dir
 from wifiscope.sources.tables import remove_own_folder, stage_table
 
@@ -118,3 +120,28 @@ def documents_without_long_repeats(spark: SparkSession, root: str) -> DataFrame:
     found = long_repeats.remove_long_repeats(spark.read.parquet(f"{root}/documents.parquet"))
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
     return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def spelling_variants(documents: DataFrame) -> DataFrame:
+    """Words of all documents with the more frequent word that each is likely a misspelling of."""
+    return spelling.group_variants(spelling.word_counts(documents))
+
+
+def tokenized_documents(spark: SparkSession, root: str, ranks: str | None = None) -> DataFrame:
+    """Number and digest of every document's tokens, and digest of the text decoded from them.
+
+    ``ranks`` is a local file of token ranks; by default the multilingual one in ``TOKENIZER_DIR``.
+    """
+    data = byte_pairs.read_ranks(ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    documents = spark.read.parquet(f"{root}/documents.parquet")
+    return documents.select("doc_id", byte_pairs.encoded("text", data).alias("tokens")).select(
+        "doc_id", F.size("tokens").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("tokens", ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(byte_pairs.decoded("tokens", data), 256).alias("decoded_sha256"),
+    )
+
+
+def documents_like_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    documents, benchmark = (spark.read.parquet(f"{root}/{name}.parquet") for name in ("documents", "benchmark"))
+    return ranked_search.best_documents(benchmark, documents)
