@@ -12,6 +12,7 @@ merge changed stay in their bucket and are skipped when their turn comes.
 from __future__ import annotations
 
 import base64
+from array import array
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from itertools import pairwise
@@ -23,8 +24,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Texts are encoded together up to about this many characters; a longer text on its own.
+GROUP_LENGTH = 1 << 23
 #: A task remembers the tokens of about so many pieces.
-KNOWN_PIECES = 1 << 20
+KNOWN_PIECES = 1 << 18
+#: New pieces merge together up to this many bytes; a longer piece on its own.
+MERGED_BYTES = 1 << 21
 BITS = 64
 NO_RANK = -1
 #: Stands between pieces; no text in UTF-8 contains this byte.
@@ -35,17 +40,15 @@ class RankQueue:
     """Places by rank; the bucket of the lowest rank comes first."""
 
     def __init__(self, ranks: int) -> None:
-        self.buckets: dict[int, list[int]] = {}
+        self.buckets: dict[int, array] = {}
         self.levels: list[list[int]] = []
         while not self.levels or ranks > 1:
             ranks = -(-ranks // BITS)
             self.levels.append([0] * ranks)
 
-    def add(self, rank: int, places: list[int]) -> None:
-        if rank in self.buckets:
-            self.buckets[rank] += places
-            return
-        self.buckets[rank] = places
+    def add(self, rank: int, places: np.ndarray) -> None:
+        """Open the bucket of a rank that has none."""
+        self.buckets[rank] = array("i", places.astype(np.int32).tobytes())
         for level in self.levels:
             rank, bit = divmod(rank, BITS)
             level[rank] |= 1 << bit
@@ -61,7 +64,7 @@ class RankQueue:
             level[at] ^= 1 << bit
             if level[at]:
                 break
-        return rank, np.unique(np.array(self.buckets.pop(rank), np.int64))
+        return rank, np.unique(np.frombuffer(self.buckets.pop(rank), np.int32))
 
 
 class Vocabulary:
@@ -78,6 +81,8 @@ class Vocabulary:
         ]
         pairs, merged = np.array([*sorted(splits), (self.size**2, NO_RANK)]).T
         self.pairs, self.merged = np.ascontiguousarray(pairs), merged.astype(np.int32)
+        both = np.arange(1 << 16)
+        self.byte_pairs = self.rank(self.bytes[both >> 8], self.bytes[both & 255])
         # Tokens that can form a pair of lower rank than their own.
         self.early = np.zeros(self.size, bool)
         for part in (pairs // self.size, pairs % self.size):
@@ -87,7 +92,7 @@ class Vocabulary:
         """Rank of each pair of tokens, or NO_RANK."""
         pair = left * np.int64(self.size) + right
         at = np.searchsorted(self.pairs, pair)
-        return np.where(self.pairs[at] == pair, self.merged[at], NO_RANK)
+        return np.where(self.pairs[at] == pair, self.merged[at], np.int32(NO_RANK))
 
 
 def _without_overlaps(places: np.ndarray, after: np.ndarray) -> np.ndarray:
@@ -103,14 +108,14 @@ def merge_pieces(pieces: list[bytes], vocabulary: Vocabulary) -> tuple[np.ndarra
     """Tokens of all pieces on end, and the number of each piece's tokens."""
     codes = np.frombuffer(GAP.join([b"", *pieces, b""]), np.uint8)
     # By the first byte of a part: its token, the rank of its pair with the next part, and where that and the one before begin.
-    token = vocabulary.bytes[codes].astype(np.int64)
-    pair = np.append(vocabulary.rank(token[:-1], token[1:]), NO_RANK)
-    after, before = np.arange(1, len(codes) + 1), np.arange(-1, len(codes) - 1)
+    token = vocabulary.bytes[codes]
+    pair = np.append(vocabulary.byte_pairs[codes[:-1].astype(np.uint16) << 8 | codes[1:]], np.int32(NO_RANK))
+    after, before = np.arange(1, len(codes) + 1, dtype=np.int32), np.arange(-1, len(codes) - 1, dtype=np.int32)
     alive, queue = np.ones(len(codes), bool), RankQueue(vocabulary.size)
     order = np.argsort(pair, kind="stable")
     cuts = np.flatnonzero(np.diff(pair[order], prepend=NO_RANK)).tolist()
     for start, end in pairwise([*cuts, len(order)]):
-        queue.add(int(pair[order[start]]), order[start:end].tolist())
+        queue.add(int(pair[order[start]]), order[start:end])
     while queue.buckets:
         rank, places = queue.take()
         left = _without_overlaps(places[pair[places] == rank], after)
@@ -118,7 +123,7 @@ def merge_pieces(pieces: list[bytes], vocabulary: Vocabulary) -> tuple[np.ndarra
             ranks = np.stack([vocabulary.rank(token[before[left]], rank), vocabulary.rank(np.full_like(left, rank), token[after[after[left]]])])
             if ((ranks > NO_RANK) & (ranks < rank)).any() or NO_RANK < vocabulary.rank(np.array([rank]), rank)[0] < rank:
                 # The pair that the first merge makes goes before the others of this rank.
-                queue.add(rank, places[places > left[0]].tolist())
+                queue.add(rank, places[places > left[0]])
                 left = left[:1]
         right = after[left]
         end = after[right]
@@ -129,7 +134,7 @@ def merge_pieces(pieces: list[bytes], vocabulary: Vocabulary) -> tuple[np.ndarra
             if rank in queue.buckets:
                 queue.buckets[rank].append(place)
             else:
-                queue.add(rank, [place])
+                queue.add(rank, np.array([place]))
     gaps = np.flatnonzero(codes[alive] == GAP[0])
     return np.delete(token[alive], gaps).astype(np.int32), np.diff(gaps) - 1
 
@@ -158,23 +163,38 @@ class Encoder:
         whole = np.array([self.vocabulary.ranks.get(piece, NO_RANK) for piece in new], np.int32)
         rest = whole == NO_RANK
         counts = np.ones(len(new), np.int64)
-        merged, counts[rest] = merge_pieces([piece for piece, own in zip(new, rest) if own], self.vocabulary)
+        unmerged = [piece for piece, own in zip(new, rest) if own]
+        groups = np.cumsum([0, *map(len, unmerged)]) // MERGED_BYTES
+        cuts = [*np.flatnonzero(np.diff(groups, prepend=-1)).tolist(), len(unmerged)]
+        found = [merge_pieces(unmerged[start:end], self.vocabulary) for start, end in pairwise(cuts) if end > start]
+        if found:
+            merged, counts[rest] = map(np.concatenate, zip(*found))
         tokens = np.repeat(whole, counts)
-        tokens[np.repeat(rest, counts)] = merged
+        if found:
+            tokens[np.repeat(rest, counts)] = merged
         self.tokens = np.append(self.tokens, tokens)
         self.ends = np.append(self.ends, self.ends[-1] + np.cumsum(counts))
 
-    def encode(self, texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Tokens of all texts on end, and where each text's begin and the last end."""
+    def encode(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
+        """Tokens of each text."""
+        group, length = [], 0
+        for text in texts:
+            group.append(np.fromiter(map(self.numbers.__getitem__, self.split(text)), np.int32))
+            length += len(text)
+            if length >= GROUP_LENGTH:
+                yield from self._encoded(group)
+                group, length = [], 0
+        yield from self._encoded(group)
+
+    def _encoded(self, group: list[np.ndarray]) -> Iterator[np.ndarray]:
+        """Tokens of texts that are given as numbers of pieces."""
+        self._learn()
+        for pieces in group:
+            starts = self.ends[pieces]
+            counts = self.ends[pieces + 1] - starts
+            yield self.tokens[np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())]
         if len(self.numbers) > KNOWN_PIECES:
             self._forget()
-        own = [np.fromiter(map(self.numbers.__getitem__, self.split(text)), np.int32) for text in texts]
-        self._learn()
-        pieces = np.concatenate([np.array([], np.int32), *own])
-        starts = self.ends[pieces]
-        bounds = np.append(0, np.cumsum(self.ends[pieces + 1] - starts))
-        places = np.repeat(starts - bounds[:-1], np.diff(bounds)) + np.arange(bounds[-1])
-        return self.tokens[places], bounds[np.cumsum([0, *map(len, own)])]
 
 
 def parse_ranks(data: bytes) -> dict[bytes, int]:
@@ -218,8 +238,8 @@ def encoded(text: Column | str, ranks: bytes, split: str = SPLIT) -> Column:
     """
 
     def tokens(texts: pa.Array) -> pa.Array:
-        found, bounds = _encoder(ranks, split).encode(text.as_py() or "" for text in texts)
-        return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(found))
+        found = list(_encoder(ranks, split).encode(text.as_py() or "" for text in texts))
+        return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, found)]), pa.int32()), pa.array(np.concatenate([np.array([], np.int32), *found])))
 
     return _per_batch(tokens, "array<int>")(text)
 
