@@ -1,5 +1,6 @@
 """URL filter: rules, hosts and paths, and the spread of trust."""
 
+import numpy as np
 import pytest
 
 from wifiscope.llm import url_filter
@@ -43,5 +44,23 @@ def test_trust_spreads_until_it_settles(spark):
     assert found["alone"] == (0, 1)
 
 
+def test_scores_equal_a_full_solution(spark):
+    """Random graphs against the linear equations that the spread solves."""
+    rng = np.random.default_rng(4)
+    hosts = 30
+    links = rng.integers(1, 5, (hosts, hosts)) * (rng.random((hosts, hosts)) < 0.1)
+    np.fill_diagonal(links, 0)
+    seeds = rng.random((hosts, 2)).round(2)
+    rows = [(str(i), str(j), float(links[i, j])) for i, j in zip(*np.nonzero(links))]
+    found = url_filter.spread_trust(
+        spark.createDataFrame([(str(i), *map(float, own)) for i, own in enumerate(seeds)], "host string, trust double, distrust double"),
+        spark.createDataFrame(rows, "source string, target string, links double"),
+    )
+    shares = [way / np.maximum(way.sum(1, keepdims=True), 1) for way in (links, links.T)]
+    expected = [np.linalg.solve(np.eye(hosts) - url_filter.DAMPING * share.T, seeds[:, i]) for i, share in enumerate(shares)]
+    found = {int(r.host): (r.trust, r.distrust) for r in found.collect()}
+    assert np.allclose([found[i] for i in range(hosts)], np.array(expected).T, atol=1e-4)
+
+
 def test_empty_table(spark):
     assert _judged(spark, []) == {}

@@ -20,12 +20,14 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wifiscope.sources.tables import stage_table
+from wifiscope.sources.tables import remove_own_folder, stage_table
 
 DAMPING = 0.85
 #: The spread ends when no score changes by this much within ``STRIDE`` rounds.
 TOLERANCE = 1e-5
 STRIDE = 8
+#: Every task of a round takes about so many edges, so the rounds over a small graph leave few files.
+TASK_EDGES = 1 << 18
 BLOCK_MARGIN = 0.5
 LINK_HOST = r"""(?i)(?:href|src)\s*=\s*["']?\s*(?:https?:)?//([^/"'?#\s>\\]+)"""
 
@@ -84,9 +86,11 @@ def spread_trust(seeds: DataFrame, edges: DataFrame, damping: float = DAMPING, t
         total = edges.groupBy(F.col(start).alias("host")).agg(F.sum("links").alias("total"))
         share = edges.withColumnRenamed(start, "host").join(total, "host").withColumn("share", F.col("links") / F.col("total"))
         shares.append(share.select("host", F.col(end).alias("to"), F.expr(trust).alias("trust_share"), F.expr(distrust).alias("distrust_share")))
-    flows, _ = stage_table(spark, shares[0].union(shares[1]), "host-flows")
-    seeds, _ = stage_table(spark, seeds.select("host", "trust", "distrust"), "host-seeds")
-    state, change = seeds, tolerance
+    flows, flows_folder = stage_table(spark, shares[0].union(shares[1]), "host-flows")
+    seeds, seeds_folder = stage_table(spark, seeds.select("host", "trust", "distrust"), "host-seeds")
+    tasks = 1 + (flows.count() + seeds.count()) // TASK_EDGES
+    flows, seeds = flows.coalesce(tasks), seeds.coalesce(tasks)
+    state, change, folder = seeds, tolerance, None
     while change >= tolerance:
         before = state.select("host", (-F.col("trust")).alias("trust"), (-F.col("distrust")).alias("distrust"))
         for _ in range(STRIDE):
@@ -95,10 +99,15 @@ def spread_trust(seeds: DataFrame, edges: DataFrame, damping: float = DAMPING, t
                 (damping * F.col("trust") * F.col("trust_share")).alias("trust"),
                 (damping * F.col("distrust") * F.col("distrust_share")).alias("distrust"),
             )
-            state = moved.union(seeds).groupBy("host").agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust"))
-        state, _ = stage_table(spark, state, "host-trust")
+            state = moved.union(seeds).groupBy("host").agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust")).coalesce(tasks)
+        state, made = stage_table(spark, state, "host-trust")
         grown = state.union(before).groupBy("host").agg(F.greatest(F.sum("trust"), F.sum("distrust")).alias("change"))
         change = grown.agg(F.max("change")).first()[0] or 0.0
+        if folder:
+            remove_own_folder(spark, folder)
+        folder = made
+    for folder in (flows_folder, seeds_folder):
+        remove_own_folder(spark, folder)
     return state
 
 
