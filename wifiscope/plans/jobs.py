@@ -24,6 +24,7 @@ from wifiscope.functions.time import timestamp_literal, utc_day
 from wifiscope.operators import (
     approx,
     cleaning,
+    colocation,
     documents,
     inventory,
     lookalikes,
@@ -532,3 +533,13 @@ def archive_restore(spark: SparkSession, root: str, output_root: str | None = No
     out = _out(spark, output_root, "restore")
     archive_backfill(spark, root, f"{out}/archive")
     return archive.restore_bronze(spark, f"{out}/archive", f"{out}/bronze")
+
+
+def access_point_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Access points that at least three scans hear together, joined transitively."""
+    return colocation.access_point_groups(_silver_n(spark, root))
+
+
+def sensor_site_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Sensors that hear at least five common access points, joined into sites."""
+    return colocation.sensor_sites(_silver_n(spark, root), _scans(spark, root))
