@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Row
 
 from wifiscope.sources.bronze import on_utc_bronze
 
-BRONZE_TABLES = ("bronze_scans", "bronze_networks", "bronze_stations")
+TABLES = ("bronze_scans", "bronze_networks", "bronze_stations", "sensor_sites", "ap_reviews")
 
 
 def normalize(value):
@@ -41,7 +41,7 @@ def duck_rows(sql: str, root: str, views: dict[str, str] | None = None) -> list[
     con = duckdb.connect()
     # A zone with a half-hour offset: results must not depend on it.
     con.execute("SET TimeZone = 'Asia/Kolkata'")
-    for name in BRONZE_TABLES:
+    for name in TABLES:
         path = os.path.join(root, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     for name, body in (views or {}).items():

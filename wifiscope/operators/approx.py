@@ -69,6 +69,36 @@ def approx_rssi_quantiles(silver: DataFrame, accuracy: int = QUANTILE_ACCURACY)
     )
 
 
+def address_summaries(silver_networks: DataFrame, silver_stations: DataFrame, sketch_bits: int = SKETCH_BITS) -> DataFrame:
+    """(window_start, bssids, macs): one sketch of the addresses of each kind per half hour, to be stored.
+
+    Its size is bounded, however many addresses were heard.
+    """
+    kinds = ("bssid", "mac")
+    heard = [
+        silver.select(half_hour_start("received_at").alias("window_start"), *(F.col(k) if k == own else F.lit(None).cast("string").alias(k) for k in kinds))
+        for silver, own in zip((silver_networks, silver_stations), kinds)
+    ]
+    sketch = lambda column: F.hll_sketch_agg(F.concat(F.lit("="), F.col(column)), sketch_bits)
+    return heard[0].union(heard[1]).where("window_start IS NOT NULL").groupBy("window_start").agg(sketch("bssid").alias("bssids"), sketch("mac").alias("macs"))
+
+
+def rolling_address_reach(summaries: DataFrame, periods: tuple[int, ...] = (1, 7, 28)) -> DataFrame:
+    """Estimated distinct addresses of the last days up to each UTC date that has a summary.
+
+    Columns are day, then bssids_n and stations_n for each period of n days.  Only
+    the stored summaries are read: they are merged per day, and each day's
+    sketches then go to the days whose periods it belongs to.
+    """
+    kinds = {"bssids": "bssids", "macs": "stations"}
+    daily = summaries.groupBy(utc_day("window_start").alias("day")).agg(*(F.hll_union_agg(kind).alias(kind) for kind in kinds))
+    ages = F.explode(F.sequence(F.lit(0), F.lit(max(periods) - 1))).alias("age")
+    spread = daily.select("day", *kinds, ages).withColumn("day", F.date_add("day", F.col("age")))
+    reach = lambda kind, n: F.coalesce(F.hll_sketch_estimate(F.hll_union_agg(F.when(F.col("age") < n, F.col(kind)))), F.lit(0)).cast("double")
+    columns = [reach(kind, n).alias(f"{name}_{n}") for kind, name in kinds.items() for n in periods]
+    return spread.groupBy("day").agg(F.min("age").alias("age"), *columns).where("age = 0").drop("age")
+
+
 def approx_daily_distinct_addresses(
     silver_networks: DataFrame, silver_stations: DataFrame, sketch_bits: int = SKETCH_BITS
 ) -> DataFrame:

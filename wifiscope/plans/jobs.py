@@ -31,6 +31,7 @@ from wifiscope.operators import (
     metrics,
     privacy,
     quality,
+    reviews,
     rogue,
     sensors,
     sites,
@@ -40,7 +41,7 @@ from wifiscope.plans import archive, partitions, refresh
 from wifiscope.session import fresh_run_dir, use_utc
 from wifiscope.sources import jdbc
 from wifiscope.sources.bronze import Bronze, load_bronze, read_bronze_table
-from wifiscope.sources.tables import read_table, replace_table, stage_table
+from wifiscope.sources.tables import current_parts, read_table, replace_table, stage_table
 
 # Run time used when replaying a stored bronze snapshot without an explicit one.
 REPLAY_AS_OF = dt.datetime(2026, 2, 20, 12, 0, tzinfo=dt.timezone.utc)
@@ -543,3 +544,38 @@ def access_point_groups(spark: SparkSession, root: str) -> DataFrame:
 def sensor_site_groups(spark: SparkSession, root: str) -> DataFrame:
     """Sensors that hear at least five common access points, joined into sites."""
     return colocation.sensor_sites(_silver_n(spark, root), _scans(spark, root))
+
+
+def twin_rule_review(spark: SparkSession, root: str) -> DataFrame:
+    """How the twin rules agree with staff verdicts on access points."""
+    register, verdicts = (use_utc(spark).read.parquet(f"{root}/{name}.parquet") for name in ("sensor_sites", "ap_reviews"))
+    silver, _ = stage_table(spark, _silver_n(spark, root), "reviewed-silver")
+    gold, _ = stage_table(spark, metrics.gold_network_metrics(silver), "reviewed-gold")
+    return reviews.twin_rule_review(silver, gold, _scans(spark, root), register, verdicts)
+
+
+def rolling_address_reach(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
+    """Estimated distinct addresses per day, week and four weeks, from stored half-hourly summaries."""
+    summaries = approx.address_summaries(_silver_n(spark, root), _silver_s(spark, root))
+    path = replace_table(summaries, f"{_out(spark, output_root, 'reach')}/address_summaries")
+    return approx.rolling_address_reach(read_table(spark, path, summaries.schema))
+
+
+#: Days whose visitors are published when replaying a snapshot.
+REPLAY_DAYS = (dt.date(2026, 2, 2), dt.date(2026, 3, 1))
+
+
+def private_visitor_counts(
+    spark: SparkSession, root: str, days: tuple[dt.date, dt.date] = REPLAY_DAYS, epsilon: float = 1.0, output_root: str | None = None
+) -> DataFrame:
+    """Publish daily visitors per site with noise that hides every single device.
+
+    Numbers are published once: a rerun with the same ``output_root`` returns
+    them as they are, since fresh noise would average out.
+    """
+    path = f"{_out(spark, output_root, 'visitors')}/visitor_counts"
+    if current_parts(spark, path) is None:
+        register = use_utc(spark).read.parquet(f"{root}/sensor_sites.parquet")
+        counts = privacy.daily_visitors(_silver_s(spark, root), _scans(spark, root), register, *days)
+        replace_table(privacy.with_noise(counts, "visitors", ["site_id", "day"], epsilon, secrets.token_hex(32)), path)
+    return read_table(spark, path)
