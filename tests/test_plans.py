@@ -6,8 +6,9 @@ from __future__ import annotations
 import pytest
 
 from wifiscope.operators import cleaning, documents, metrics
-from wifiscope.plans import jobs
+from wifiscope.plans import jobs, refresh
 from wifiscope.sources.bronze import load_bronze
+from wifiscope.sources.tables import replace_table
 
 
 @pytest.fixture(autouse=True)
@@ -80,3 +81,35 @@ def test_group_winners_are_cut_before_the_shuffle(spark, small_root, operator):
     b = load_bronze(spark, small_root)
     text = plan_text(operator(b.networks))
     assert "WindowGroupLimit" in text and "Partial" in text
+
+
+def test_gold_splits_a_very_common_name(spark, scratch_dir, monkeypatch):
+    """Most groups share one made-up name; their join partition is divided among tasks."""
+    rows = spark.range(200_000).selectExpr(
+        "id", "id AS scan_id", "IF(id % 10 > 0, 'common', concat('name', id)) AS ssid", "concat('ap', id) AS bssid",
+        "-50 AS rssi", "6 AS channel", "'OPEN' AS encryption", "true AS is_open_network", "TIMESTAMP '2026-02-02 00:00:00' AS received_at",
+    )
+    replace_table(rows, f"{scratch_dir}/silver")
+    plans = []
+    write = refresh.replace_table_counted
+
+    def written(gold, path):
+        gold.collect()
+        plans.append(gold._jdf.queryExecution().executedPlan().toString())
+        return write(gold, path)
+
+    monkeypatch.setattr(refresh, "replace_table_counted", written)
+    conf = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k", "spark.sql.files.maxPartitionBytes": "10k", "spark.sql.files.openCostInBytes": "1k",
+    }
+    before = {key: spark.conf.get(key, None) for key in conf}
+    for key, value in conf.items():
+        spark.conf.set(key, value)
+    try:
+        refresh.store_gold(spark, f"{scratch_dir}/silver", f"{scratch_dir}/gold")
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+    assert "skew=true" in plans[0]

@@ -100,15 +100,18 @@ def ssid_bssid_counts(stats: DataFrame) -> DataFrame:
     )
 
 
-def gold_from_stats(stats: DataFrame) -> DataFrame:
+def gold_from_stats(stats: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """Attach the twin count and flag to signal-stats groups.
 
     A NULL name or window misses the join: its count is NULL and its flag
     false.  Such groups skip the join altogether, so hidden networks do
-    not pile up in the join partitions of their NULL key.
+    not pile up in the join partitions of their NULL key.  ``counts`` passes
+    stored :func:`ssid_bssid_counts` of the same groups: adaptive execution splits
+    a very common name among tasks only if neither side of the join is aggregated
+    in the same job.
     """
     keyed = F.col("ssid").isNotNull() & F.col("window_start").isNotNull()
-    counts = ssid_bssid_counts(stats)
+    counts = ssid_bssid_counts(stats) if counts is None else counts
     joined = stats.where(keyed).join(counts, on=["ssid", "window_start"], how="left")
     unkeyed = stats.where(~keyed).withColumn("bssid_count", F.lit(None).cast("long"))
     return joined.unionByName(unkeyed).select(

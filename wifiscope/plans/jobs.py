@@ -14,6 +14,7 @@ real run time.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import secrets
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,7 @@ from wifiscope.operators import (
     quality,
     reviews,
     rogue,
+    rogue_model,
     sensors,
     sites,
     twins,
@@ -43,6 +45,8 @@ from wifiscope.sources import jdbc
 from wifiscope.sources.bronze import Bronze, load_bronze, read_bronze_table
 from wifiscope.sources.tables import current_parts, read_table, replace_table, stage_table
 
+log = logging.getLogger(__name__)
+
 # Run time used when replaying a stored bronze snapshot without an explicit one.
 REPLAY_AS_OF = dt.datetime(2026, 2, 20, 12, 0, tzinfo=dt.timezone.utc)
 
@@ -459,11 +463,14 @@ def relational_refresh(
     """One scheduled run on the source database: archive, both silver tables and gold.
 
     Silver and gold replace tables of the same database, each in one
-    transaction; gold is built from the stored silver table.  Reports the stored
-    rows per table and day.
+    transaction; gold is built from the stored silver table.  A failed archive is
+    logged and doesn't stop them.  Reports the stored rows per table and day.
     """
     bronze = jdbc.load_bronze(use_utc(spark), url, properties=properties)
-    archive.archive_scans(spark, bronze.scans, bronze.networks, bronze.stations, as_of, f"{_out(spark, output_root, 'refresh')}/archive")
+    try:
+        archive.archive_scans(spark, bronze.scans, bronze.networks, bronze.stations, as_of, f"{_out(spark, output_root, 'refresh')}/archive")
+    except Exception:
+        log.exception("archive write failed; silver and gold are refreshed")
     stored = lambda table, schema, column: jdbc.read_partitioned(spark, url, table, schema, column, properties=properties)
     jdbc.replace_atomically(cleaning.silver_networks(bronze.networks), url, "silver_networks", properties)
     jdbc.replace_atomically(cleaning.silver_stations(bronze.stations), url, "silver_stations", properties)
@@ -579,3 +586,10 @@ def private_visitor_counts(
         counts = privacy.daily_visitors(_silver_s(spark, root), _scans(spark, root), register, *days)
         replace_table(privacy.with_noise(counts, "visitors", ["site_id", "day"], epsilon, secrets.token_hex(32)), path)
     return read_table(spark, path)
+
+
+def rogue_ap_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """Access points ranked by what staff verdicts on others teach about rogues."""
+    verdicts = reviews.verdicts(use_utc(spark).read.parquet(f"{root}/ap_reviews.parquet"))
+    scores, _ = stage_table(spark, rogue_ap_anomaly_scores(spark, root), "rogue-scores")
+    return rogue_model.learned_ranking(scores, verdicts)
