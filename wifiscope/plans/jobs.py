@@ -36,6 +36,7 @@ from wifiscope.operators import (
     rogue,
     rogue_model,
     sensors,
+    signal_shifts as shifts,
     sites,
     twins,
 )
@@ -495,6 +496,11 @@ def rogue_ap_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
     return rogue.rogue_scores(stored)
 
 
+def signal_shifts(spark: SparkSession, root: str) -> DataFrame:
+    """Level stretches of each access point's signal at each sensor, and the jumps between them."""
+    return shifts.signal_shifts(_scans(spark, root), _silver_n(spark, root))
+
+
 # ------------------------------------------------- sites, privacy, changes
 
 
