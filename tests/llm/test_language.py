@@ -20,6 +20,14 @@ def test_held_out_accuracy(spark):
     assert all(r.lang == r.lang_pred and 0 < r.score <= 1 for r in rows)
 
 
+def test_unknown_languages_are_told_apart(spark):
+    prototypes = language.learn_prototypes(spark.createDataFrame(_texts(1, 60), "doc_id long, text string, lang string"))
+    # Made-up words of a third language, in plain letters and in others.
+    foreign = [(i, " ".join(random.Random(i).choices(words, k=20)), "und") for i, words in enumerate([["zukkapu", "pivvolby", "jymäfix"], ["погода", "северный", "лесами"]] * 5)]
+    texts = spark.createDataFrame(_texts(2, 60) + foreign + [(99, "thar", "aa")], "doc_id long, text string, lang string")
+    assert all(r.lang == r.lang_pred for r in language.identify_languages(texts, prototypes, least_likeness=0.3).collect())
+
+
 def test_odd_rows(spark):
     prototypes = language.learn_prototypes(spark.createDataFrame(_texts(1, 60), "doc_id long, text string, lang string"))
     rows = [(1, None, 7), (2, "", 7), (3, "12 !? 34", 7), (None, "tharen", 7), (5, "queau éloi " * 40_000, 7), (5, "queau", 7)]

@@ -13,7 +13,7 @@ def test_stages(spark, scratch_dir):
     item = " ".join(f"question{i}" for i in range(20))
     near = clean[0][1].replace(" ", " extra ", 1)
     lines = "\n".join(f"same line {i} {rng.random()}" for i in range(4))
-    rest = [(100, "1234 !!", "en", "src1"), (101, near.replace("\n", " "), "en", "src1"), (102, f"{text('en')} {item}", None, None), (103, lines, "en", "src0"), (104, f"{lines}\n{text('fr')}", "fr", "src2"), (105, None, None, None)]
+    rest = [(100, "1234 !!", "en", "src1"), (101, near.replace("\n", " "), "en", "src1"), (102, f"{text('en')} {item}", None, None), (103, lines, "en", "src0"), (104, f"{lines}\n{text('fr')}", "fr", "src2"), (105, None, None, None), (106, "это короткий рассказ про погоду в северном лесу " * 5, "en", "src1")]
     rows = [(i, t, lang, source, len(t or "")) for i, t, lang, source in clean + rest]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
     docs.write.parquet(f"{scratch_dir}/documents.parquet")
@@ -28,7 +28,7 @@ def test_stages(spark, scratch_dir):
         now = {r.doc_id for r in docs.collect()}
         gone.append(left - now)
         left = now
-    assert gone == [{100, 105}, set(), {101}, {102}]
+    assert gone == [{100, 105, 106}, set(), {101}, {102}]
     changed = {r.doc_id: r for r in docs.collect()}
     assert not changed[104].text.startswith("same line") and changed[104].n_chars == len(changed[104].text)
     assert all(changed[i].text == t for i, t, _, _ in clean)

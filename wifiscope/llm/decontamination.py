@@ -31,8 +31,6 @@ WINDOW = 13
 SUBSTITUTIONS = 2
 #: Word positions under each mask: with up to two of 13 words replaced, one of these fits somewhere in between.
 MASKS = ((0, 2, 5, 6, 7, 8, 9), (0, 1, 2, 3, 5, 7, 8), (0, 2, 4, 5, 8, 9, 10))
-#: Items of 8 to 12 words are too short for a window and must match whole.
-SHORTEST = 8
 
 
 def folded(column: pa.Array) -> pa.Array:
@@ -49,8 +47,8 @@ def seeds(words: np.ndarray, mask: tuple[int, ...]) -> np.ndarray:
     return mixed(total)
 
 
-def _item_words(items: DataFrame) -> DataFrame:
-    """(item_id, length, words): the word hashes of every item that is long enough."""
+def _item_words(items: DataFrame, shortest: int) -> DataFrame:
+    """(item_id, length, words): the word hashes of every item of ``shortest`` words or more."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -59,7 +57,7 @@ def _item_words(items: DataFrame) -> DataFrame:
                 own = pa.array([words[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())
                 yield pa.RecordBatch.from_arrays([ids, pa.array(np.diff(bounds), pa.int32()), own], ["item_id", "length", "words"])
 
-    return items.mapInArrow(hashed, "item_id long, length int, words binary").where(F.col("length") >= SHORTEST)
+    return items.mapInArrow(hashed, "item_id long, length int, words binary").where(F.col("length") >= max(shortest, 1))
 
 
 def _item_seeds(item_words: DataFrame) -> DataFrame:
@@ -96,19 +94,19 @@ def matched_words(text: np.ndarray, item: np.ndarray, shift: int) -> tuple[int,
     return int(start + same[0]), int(start + same[-1] + 1)
 
 
-def benchmark_matches(documents: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str = "text", item_id: str = "item_id", item_text: str = "text") -> DataFrame:
+def benchmark_matches(documents: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str = "text", item_id: str = "item_id", item_text: str = "text", shortest: int = 1) -> DataFrame:
     """Every benchmark item found in a document: doc_id, item_id, first_word, last_word, matched_share.
 
     A word is a run of letters and digits, compared without case.  An item is
-    found where 13 aligned words differ in at most two; items of 8 to 12 words
-    must occur whole, and shorter ones prove nothing and are ignored.  Of
+    found where 13 aligned words differ in at most two; items of up to 12 words
+    must occur whole.  Items of fewer than ``shortest`` words are not looked for.  Of
     several places of one item in one document the longest, then the first is
     returned; ``matched_share`` is its part of the item's words.  Null and empty texts match
     nothing, rows with null ids are left out, other columns are ignored.
     """
     spark = documents.sparkSession
     given = items.select(F.col(f"`{item_id}`").cast("long").alias("item_id"), F.col(f"`{item_text}`").alias("text")).dropna()
-    item_words, _ = stage_table(spark, _item_words(given), "benchmark-words")
+    item_words, _ = stage_table(spark, _item_words(given, shortest), "benchmark-words")
     item_seeds, _ = stage_table(spark, _item_seeds(item_words), "benchmark-seeds")
     bitmap = key_bitmap(item_seeds.select(F.col("seed").alias("key")))
     short = [r[0] for r in item_words.where(F.col("length") < WINDOW).select("length").distinct().collect()]
@@ -124,8 +122,13 @@ def benchmark_matches(documents: DataFrame, items: DataFrame, doc_id: str = "doc
                     own = seeds(words, mask)
                     hit = np.flatnonzero(may_hold(bitmap, own))
                     inside = np.searchsorted(bounds, hit, "right") == np.searchsorted(bounds, hit + mask[-1], "right")
-                    places.append(hit[inside])
-                    hashes.append(own[hit[inside]])
+                    hit = hit[inside]
+                    if len(mask) == mask[-1] + 1:
+                        # A short item matches whole or not at all, so its first place in a text is enough.
+                        of_text = np.stack([np.searchsorted(bounds, hit, "right").astype(np.uint64), own[hit]])
+                        hit = hit[np.unique(of_text, axis=1, return_index=True)[1]]
+                    places.append(hit)
+                    hashes.append(own[hit])
                 at, seed = np.concatenate(places), np.concatenate(hashes).view(np.int64)
                 owner = np.searchsorted(bounds, at, "right") - 1
                 rows = []

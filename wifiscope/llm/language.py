@@ -77,7 +77,7 @@ def learn_prototypes(
     dimensions: int = DIMENSIONS,
     max_languages: int = MAX_LANGUAGES,
 ) -> dict[str, np.ndarray]:
-    """One bundled vector per language over every row that has a text and a label.
+    """One bundled vector per language over every row that has a text and a label, as the mean over its trigrams.
 
     Only these vectors come to the driver.  More than ``max_languages``
     labels raise a ValueError, since such a column does not hold languages.
@@ -91,7 +91,9 @@ def learn_prototypes(
                     distinct, found = np.unique(trigrams(text), return_counts=True)
                     counts[distinct] += found
                 distinct = np.flatnonzero(counts)
-                yield pd.DataFrame({"lang": [label], "vector": [bundle(distinct, counts[distinct], dimensions).astype(np.int64)]})
+                # The number of trigrams follows the vector.
+                vector = np.append(bundle(distinct, counts[distinct], dimensions), counts.sum())
+                yield pd.DataFrame({"lang": [label], "vector": [vector.astype(np.int64)]})
 
     labelled = documents.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
     parts = labelled.mapInPandas(bundled, "lang string, vector array<bigint>")
@@ -100,7 +102,7 @@ def learn_prototypes(
     rows = vectors.select("lang", F.col("vector.value").alias("vector")).limit(max_languages + 1).collect()
     if len(rows) > max_languages:
         raise ValueError(f"more than {max_languages} distinct values in the language column {lang!r}")
-    return {r["lang"]: np.array(r["vector"], float) for r in sorted(rows, key=lambda r: r["lang"])}
+    return {r["lang"]: np.array(r["vector"][:-1], float) / max(r["vector"][-1], 1) for r in sorted(rows, key=lambda r: r["lang"])}
 
 
 def identify_languages(
@@ -109,9 +111,15 @@ def identify_languages(
     text: str = "text",
     lang_pred: str = "lang_pred",
     score: str = "score",
+    least_likeness: float = 0.0,
 ) -> DataFrame:
     """Append the predicted language and its cosine to every row.
 
+    A text's likeness is the mean inner product of its trigrams with the
+    prototype, 1 on average for texts in that language of any length and
+    lower for others.  A text that stays below ``least_likeness`` even with
+    the error of so few distinct trigrams added is in no known language and gives ``und``.
+
     A null text, a text without any letter and a call without prototypes
     give ``und`` and 0.  Equal cosines go to the first language by name.
     Existing columns of the two output names are replaced; all others,
@@ -119,7 +127,8 @@ def identify_languages(
     """
     names = sorted(prototypes)
     dimensions = len(prototypes[names[0]]) if names else DIMENSIONS
-    matrix = np.array([prototypes[n] / max(np.linalg.norm(prototypes[n]), 1e-9) for n in names]).reshape(-1, dimensions)
+    norms = np.array([max(np.linalg.norm(prototypes[n]), 1e-9) for n in names])
+    matrix = np.array([prototypes[n] for n in names]).reshape(-1, dimensions) / norms[:, None]
 
     @F.pandas_udf("lang string, score double")
     def predict(texts: pd.Series) -> pd.DataFrame:
@@ -129,10 +138,13 @@ def identify_languages(
             if not len(codes) or not names:
                 found.append((UNDETERMINED, 0.0))
                 continue
-            vector = bundle(*np.unique(codes, return_counts=True), dimensions)
+            distinct, counts = np.unique(codes, return_counts=True)
+            vector = bundle(distinct, counts, dimensions)
             cosines = matrix @ vector / max(np.linalg.norm(vector), 1e-9)
             best = int(np.argmax(cosines))
-            found.append((names[best], float(min(max(cosines[best], 0.0), 1.0))))
+            likeness = cosines[best] * np.linalg.norm(vector) / norms[best] / len(codes)
+            alike = not least_likeness or likeness + len(distinct) ** -0.5 >= least_likeness
+            found.append((names[best] if alike else UNDETERMINED, float(min(max(cosines[best], 0.0), 1.0))))
         return pd.DataFrame(found, columns=["lang", "score"])
 
     # Spark would otherwise predict again for a filter on the result.
