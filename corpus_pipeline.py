@@ -22,9 +22,13 @@ def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return likely.join(ids, "doc_id", "left_anti").select(docs.columns).union(other)
 
 
+#: Texts of some length are at least half as like their language as its average text; those in other languages mostly less than a quarter.
+LEAST_LIKENESS = 0.3
+
+
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents in no language, those without any letter; fill in missing language labels."""
-    found = language.identify_languages(docs, language.learn_prototypes(docs), lang_pred="_lang", score="_score")
+    """Drop documents without letters and those unlike every language of the labels; fill in missing labels."""
+    found = language.identify_languages(docs, language.learn_prototypes(docs), lang_pred="_lang", score="_score", least_likeness=LEAST_LIKENESS)
     kept = found.where(F.col("_lang") != language.UNDETERMINED)
     return kept.withColumn("lang", F.coalesce("lang", "_lang")).select(docs.columns)
 
