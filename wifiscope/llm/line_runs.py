@@ -60,7 +60,8 @@ def repeated_runs(lines: DataFrame, min_lines: int = MIN_LINES, max_words: int =
         counted = suffixes if length == min_lines else suffixes.where(F.col("words") > max_words)
         intervals.append(counted.select("doc_id", "line", "rank", F.lit(length).alias("length")))
     members = reduce(DataFrame.union, intervals)
-    first = members.groupBy("length", "rank").agg(F.min(F.struct("doc_id", "line")).alias("first"))
+    # Stored first, so that the join can split a run that very many documents share.
+    first, _ = stage_table(spark, members.groupBy("length", "rank").agg(F.min(F.struct("doc_id", "line")).alias("first")), "line-first")
     return members.join(first, ["length", "rank"]).where(F.struct("doc_id", "line") != F.col("first")).select("doc_id", "line", "length")
 
 
@@ -82,7 +83,9 @@ def remove_repeated_runs(
     """
     key, body = F.col(f"`{doc_id}`"), F.col(f"`{text}`")
     lines = documents.where(key.isNotNull()).select(key.alias("doc_id"), F.posexplode(F.split(body, "\n")).alias("line", "content"))
-    runs = repeated_runs(lines.select("doc_id", "line", F.xxhash64("content").alias("line_id"), F.regexp_count("content", F.lit(r"\S+")).alias("words")), min_lines, max_words)
+    # Two hashes of different seeds make 128 bits, so that different lines of any corpus differ in id.
+    line_id = F.struct(F.xxhash64("content").alias("a"), F.xxhash64(F.lit(1), "content").alias("b"))
+    runs = repeated_runs(lines.select("doc_id", "line", line_id.alias("line_id"), F.regexp_count("content", F.lit(r"\S+")).alias("words")), min_lines, max_words)
     covered = F.flatten(F.collect_list(F.sequence("line", F.col("line") + F.col("length") - 1)))
     gone = runs.groupBy("doc_id").agg(F.array_sort(F.array_distinct(covered)).alias("_gone")).withColumnRenamed("doc_id", "_doc_id")
 

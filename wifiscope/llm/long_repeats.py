@@ -161,8 +161,11 @@ def remove_long_repeats(documents: DataFrame, doc_id: str = "doc_id", text: str
     of the UTF-8 text) and kept (the other bytes).  All copies go, the first
     one too; overlapping copies count, and copies never cross documents.
     Null texts count as empty.  Ids must be unique longs; rows with a null
-    id are left out, and other columns are ignored.  ``length`` is at most 1000.
+    id are left out, and other columns are ignored.  ``length`` is at most 1000;
+    a larger one raises a ValueError.
     """
+    if length > 1000:
+        raise ValueError(f"strings of {length} bytes are too long to compare; 1000 is the most")
     spark = documents.sparkSession
     texts = documents.select(F.col(f"`{doc_id}`").cast("long").alias("doc_id"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text")).where("doc_id is not null")
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0

@@ -22,6 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wifiscope.sources.tables import stage_table
+
 SEGMENT_BYTES = 64 * 1024
 PACK_BYTES = 4 * 1024 * 1024
 PACKS_A_FILE = 8
@@ -85,27 +87,35 @@ def records_of(record_id: str, target: str | None, payload: bytes, digest: str,
         yield _record([*own, *shared, *segment, *total], block[cut : cut + segment_bytes])
 
 
-def first_records(payloads: DataFrame, min_bytes: int = MIN_REVISIT_BYTES) -> DataFrame:
-    """``digest`` and smallest id ``first_id`` of payloads of at least ``min_bytes`` that occur more than once."""
-    long = payloads.where(F.octet_length("payload") >= min_bytes)
-    return long.groupBy(F.sha2("payload", 256).alias("digest")).agg(F.min("id").alias("first_id"), F.count("*").alias("n")).where("n > 1").drop("n")
+def revisits(payloads: DataFrame, min_bytes: int = MIN_REVISIT_BYTES) -> DataFrame:
+    """(id, digest, first_id) of payloads of at least ``min_bytes`` that a record with a smaller id holds already.
+
+    Only ids and digests are compared, and the first ids are stored before the
+    join, which can then split a payload that very many records share.
+    """
+    spark = payloads.sparkSession
+    long = payloads.where(F.octet_length("payload") >= min_bytes).select("id", F.sha2("payload", 256).alias("digest"))
+    digests, _ = stage_table(spark, long, "payload-digests")
+    first, _ = stage_table(spark, digests.groupBy("digest").agg(F.min("id").alias("first_id"), F.count("*").alias("n")).where("n > 1").drop("n"), "payload-first")
+    return digests.join(first, "digest").where("id <> first_id").select("id", "digest", "first_id").distinct()
 
 
 def write_archive(payloads: DataFrame, path: str, segment_bytes: int = SEGMENT_BYTES, min_revisit_bytes: int = MIN_REVISIT_BYTES) -> None:
     """Write one record per row of (id long, target string, payload binary) to gzip archives in a new folder.
 
     Null payloads count as empty.  Equal payloads of at least
-    ``min_revisit_bytes`` are stored once, with the smallest id.
+    ``min_revisit_bytes`` are stored once, with the smallest id; rows that repeat
+    an id are stored as often as they occur.
     """
     payloads = payloads.select("id", "target", F.coalesce("payload", F.lit(b"")).alias("payload"))
-    marked = payloads.withColumn("digest", F.sha2("payload", 256)).join(first_records(payloads, min_revisit_bytes), "digest", "left")
+    marked = payloads.withColumn("digest", F.sha2("payload", 256)).join(revisits(payloads, min_revisit_bytes), ["id", "digest"], "left")
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pack, size = [], 0
         send = lambda: pa.RecordBatch.from_pydict({"pack": pa.array([END.join(pack)], pa.binary())})
         for batch in batches:
             for key, target, payload, digest, first in zip(*(batch.column(c) for c in ("id", "target", "payload", "digest", "first_id"))):
-                earlier = None if first.as_py() in (None, key.as_py()) else f"urn:record:{first}"
+                earlier = None if first.as_py() is None else f"urn:record:{first}"
                 for record in records_of(f"urn:record:{key}", target.as_py(), payload.as_py(), digest.as_py(), earlier, segment_bytes):
                     pack.append(record)
                     size += len(record)
