@@ -57,3 +57,15 @@ def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 99), (7, 7)], "a long, b long")
     found = {r.id: r.component for r in connected_components(links).collect()}
     assert found == {**{i: 0 for i in range(41)}, 99: 99, 100: 99}
+
+
+def test_copies_are_not_counted(spark, monkeypatch):
+    """Many copies of a few texts: only one of each has its shingles counted."""
+    texts = [" ".join(f"w{k}x{i}" for i in range(20)) for k in range(6)]
+    texts.append(texts[0].rsplit(" ", 1)[0] + " end")
+    rows = [(100 * copy + k, text) for copy in range(10) for k, text in enumerate(texts)]
+    counted, count = [], similar_documents.rare_repeated_shingles
+    monkeypatch.setattr(similar_documents, "rare_repeated_shingles", lambda documents, *rest: counted.append(documents.count()) or count(documents, *rest))
+    found = similar_documents.similarity_components(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == {i: (16, i % 100 % 6) for i, _ in rows}
+    assert counted == [len(texts)]
