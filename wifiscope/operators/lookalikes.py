@@ -17,23 +17,27 @@ def ssid_lookalikes(silver: DataFrame) -> DataFrame:
     Two names that differ in one replaced character are equal without it, and a
     longer name without its extra character equals the shorter one.  So names
     meet by the hash of themselves or of themselves without one character,
-    and only such pairs are compared.
+    and only such pairs are compared.  A name of n characters has n such hashes, and
+    sensors report names of thousands of characters, so the rows that meet carry a
+    digest of the name instead of its text.
     """
     heard = silver.select("ssid", half_hour_start("received_at").alias("window_start")).dropna().distinct()
-    names = heard.select("ssid").distinct().withColumn("name", F.translate("ssid", string.ascii_uppercase, string.ascii_lowercase))
+    names = heard.select("ssid").distinct().select(F.unhex(F.md5("ssid")).alias("key"), "ssid", F.translate("ssid", string.ascii_uppercase, string.ascii_lowercase).alias("name"))
     without = F.transform(
         F.sequence(F.lit(1), F.length("name")),
         lambda i: F.struct(i.alias("at"), F.xxhash64(F.concat(F.substring("name", F.lit(1), i - 1), F.substring("name", i + 1, F.length("name")))).alias("rest")),
     )
-    shorter = names.where("name <> ''").select("ssid", "name", F.explode(without).alias("cut")).select("ssid", "name", "cut.*")
-    other = lambda side: side.select(*(F.col(c).alias(c if c in ("at", "rest") else f"other_{c}") for c in side.columns))
-    whole = names.withColumn("rest", F.xxhash64("name"))
+    shorter = names.where("name <> ''").select("key", F.explode(without).alias("cut")).select("key", "cut.*")
+    other = lambda side: side.withColumnRenamed("key", "other_key")
+    whole = names.select("key", F.xxhash64("name").alias("rest"))
     pairs = [whole.join(other(whole), "rest"), whole.join(other(shorter.drop("at")), "rest"), shorter.join(other(shorter), ["at", "rest"])]
-    close = pairs[0].select("ssid", "name", "other_ssid", "other_name")
+    met = pairs[0].select("key", "other_key")
     for more in pairs[1:]:
-        close = close.union(more.select(close.columns))
-    close = close.where((F.col("ssid") != F.col("other_ssid")) & (F.levenshtein("name", "other_name") <= 1))
-    close = close.select(F.least("ssid", "other_ssid").alias("ssid"), F.greatest("ssid", "other_ssid").alias("lookalike")).distinct()
+        met = met.union(more.select("key", "other_key"))
+    met = met.where("key <> other_key").select(F.least("key", "other_key").alias("key"), F.greatest("key", "other_key").alias("other_key")).distinct()
+    others = names.select(F.col("key").alias("other_key"), F.col("ssid").alias("other_ssid"), F.col("name").alias("other_name"))
+    close = met.join(names, "key").join(others, "other_key").where(F.levenshtein("name", "other_name", 1) >= 0)
+    close = close.select(F.least("ssid", "other_ssid").alias("ssid"), F.greatest("ssid", "other_ssid").alias("lookalike"))
     together = close.join(heard, "ssid").join(heard.withColumnRenamed("ssid", "lookalike"), ["lookalike", "window_start"])
     return together.groupBy("ssid", "lookalike").agg(F.count("*").alias("windows"), F.min("window_start").alias("first_window"))
 
