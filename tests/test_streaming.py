@@ -247,3 +247,19 @@ def test_gold_refresh_reads_only_touched_parts(spark, odd_root, scratch_dir, mon
     monkeypatch.undo()
     everything = incremental.read_stored_silver(spark, silver, "bssid")
     assert_same_rows(spark_rows(incremental.read_stored_gold(spark, gold)), spark_rows(metrics.gold_network_metrics(everything)))
+
+
+@pytest.mark.parametrize("address", ["bssid", "mac"])
+def test_a_merge_moves_rows_once(spark, small_root, scratch_dir, monkeypatch, address):
+    """Ranking leaves the rows where their buckets are written, so they aren't shuffled again."""
+    bronze = load_bronze(spark, small_root)
+    readings, written, write = bronze.networks if address == "bssid" else bronze.stations, [], incremental.write_parts
+    monkeypatch.setattr(incremental, "write_parts", lambda rows, *where, **how: written.append((rows, how)) or write(rows, *where, **how))
+    for part in (readings.where("id % 3 = 0"), readings):
+        incremental.merge_silver(spark, f"{scratch_dir}/silver", part.where("scan_id IS NOT NULL"), address, bucket_ids=512)
+    for rows, how in written:
+        moves = [line for line in rows._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Repartition" in line]
+        assert len(moves) == 1 and how.get("clustered")
+    whole = cleaning.silver_networks(readings) if address == "bssid" else cleaning.silver_stations(readings)
+    stored = incremental.read_stored_silver(spark, f"{scratch_dir}/silver", address)
+    assert sorted(stored.collect()) == sorted(whole.where("scan_id IS NOT NULL").collect())
