@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wifiscope import schemas
 from wifiscope.operators.documents import DOCUMENT_COLUMNS, build_documents, scan_id_range
+from wifiscope.sources.archive import JSON_OPTIONS
 from wifiscope.sources.tables import list_names
 
 
@@ -29,9 +30,7 @@ def archive_batch(batch: DataFrame, networks: DataFrame, stations: DataFrame, ar
         if id_range is None:
             return 0
         docs = build_documents(scans, networks, stations, id_range=id_range).select(*DOCUMENT_COLUMNS)
-        docs.write.mode("overwrite").option("ignoreNullFields", "false").json(
-            f"{archive_root}/batch_id={batch_id}"
-        )
+        docs.write.mode("overwrite").options(**JSON_OPTIONS).json(f"{archive_root}/batch_id={batch_id}")
         return scans.count()
     finally:
         scans.unpersist()
