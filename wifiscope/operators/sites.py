@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wifiscope.functions.text import normalize_address
 from wifiscope.functions.time import half_hour_start
 from wifiscope.operators.metrics import HALF_HOUR_SQL, SILVER_CTE
+from wifiscope.sources.tables import stage_table
 
 
 def scan_sites(scans: DataFrame, register: DataFrame) -> DataFrame:
@@ -24,7 +25,8 @@ def _named_sightings(silver: DataFrame, scans: DataFrame, register: DataFrame) -
 def site_twins(silver: DataFrame, scans: DataFrame, register: DataFrame) -> DataFrame:
     """(bssid): access points that shared their name with another one at some site in some half hour."""
     keys = ["ssid", "site_id", "window_start"]
-    seen = _named_sightings(silver, scans, register).select(*keys, "bssid").distinct()
+    # Stored, since both sides of the join below read it.
+    seen, _ = stage_table(silver.sparkSession, _named_sightings(silver, scans, register).select(*keys, "bssid").distinct(), "site-sightings")
     shared = seen.groupBy(*keys).agg(F.min("bssid").alias("first"), F.max("bssid").alias("last")).where("first < last")
     return seen.join(shared, keys).select("bssid").distinct()
 
