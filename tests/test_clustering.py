@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wifiscope import schemas
 from wifiscope.operators import cleaning
 from wifiscope.operators.sensors import with_sensor
-from wifiscope.sources.archive import read_archive_documents, write_object
+from wifiscope.sources.archive import KEY_COLUMN, read_archive_documents, rebuild_archive, write_object
 from wifiscope.sources.tables import matching_paths
 
 AT = dt.datetime(2026, 2, 2, tzinfo=dt.timezone.utc)
@@ -52,3 +52,10 @@ def test_archive_is_compressed(spark, scratch_dir):
     files = matching_paths(spark, f"{scratch_dir}/2026/02/02/00-30.json/part-*")
     assert b'"device_id":"s"' in b"".join(gzip.open(path.removeprefix("file:")).read() for path in files)
     assert read_archive_documents(spark, scratch_dir).count() == 1
+
+
+def test_rebuilt_archive_is_compressed(spark, scratch_dir):
+    docs = spark.createDataFrame([(1, "s", "2026-02-02T00:00:00", [], [])], schemas.SCAN_DOCUMENT)
+    rebuild_archive(docs.withColumn(KEY_COLUMN, F.lit("2026/02/02/00-30.json")), scratch_dir)
+    assert matching_paths(spark, f"{scratch_dir}/2026/02/02/00-30.json/*.json.gz")
+    assert read_archive_documents(spark, scratch_dir).count() == 1
