@@ -66,3 +66,12 @@ def test_odd_tokens_and_ranks(spark, scratch_dir):
     assert [bytes(r[0]) for r in rows.select(byte_pairs.decoded("tokens", data)).collect()] == [b"", b"", b"hi"]
     with pytest.raises(ValueError, match="every single byte"):
         byte_pairs.parse_ranks(base64.b64encode(b"a") + b" 0\n")
+
+
+def test_results_are_handed_on_in_parts():
+    """A task holds about one array of results at a time, not those of all its texts."""
+    taken = []
+    rows = (taken.append(i) or b"x" * (byte_pairs.ARRAY_LENGTH // 2) for i in range(5))
+    arrays = byte_pairs._in_arrays(rows, list)
+    assert len(next(arrays)) == 2 and taken == [0, 1]
+    assert [len(found) for found in arrays] == [2, 1]
