@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
+
 from wifiscope.operators import rogue_model
 from wifiscope.plans import jobs
 
@@ -23,6 +27,18 @@ def test_ranking_without_verdicts(spark, small_root):
     assert rogue_model.ranking_quality(found, "anomaly_score") is None
 
 
+def test_ranking_after_metrics_were_observed(spark):
+    """Made-up access points, of which every third is a rogue with a higher signal score."""
+    observed = Observation("rows")
+    spark.range(3).observe(observed, F.count("*").alias("n")).collect()
+    assert observed.get == {"n": 3}
+    known = ("bssid", "ssid", "window_start", "readings", *rogue_model.COMPONENTS, "anomaly_score")
+    rows = [(f"b{i}", f"s{i % 4}", dt.datetime(2026, 2, 1 + i % 9), 1 + i % 5, 0.1 + 0.8 * (i % 3 == 0), i % 7 / 7, 0.5, i % 2 / 2, 0.5) for i in range(48)]
+    verdicts = spark.createDataFrame([(f"b{i}", i % 3 == 0) for i in range(36)], "bssid string, is_rogue boolean")
+    found = rogue_model.learned_ranking(spark.createDataFrame(rows, known), verdicts, folds=2).collect()
+    assert {r.bssid for r in found if r.rogue_score > 0.5} == {f"b{i}" for i in range(0, 48, 3)} and len(found) == 48
+
+
 def test_quality_counts_pairs(spark):
     """Made-up scores: of the six pairs of a rogue and a legitimate one, four are in order and one is tied."""
     rows = [(0.9, True), (0.5, True), (0.5, False), (0.7, False), (0.1, False), (0.99, None), (None, True)]
