@@ -1,7 +1,11 @@
 """The similarity join against brute force, in one tile and in many."""
 
 import random
+import tracemalloc
+from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from wifiscope.llm import similar_documents
@@ -69,3 +73,38 @@ def test_copies_are_not_counted(spark, monkeypatch):
     found = similar_documents.similarity_components(spark.createDataFrame(rows, "doc_id long, text string"))
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == {i: (16, i % 100 % 6) for i, _ in rows}
     assert counted == [len(texts)]
+
+
+def test_counting_a_part_takes_little_memory():
+    """A full part of shingles is counted in at most 45 bytes for each, and the counts are right."""
+    rng = np.random.default_rng(4)
+    counts = rng.integers(1, 60, 10_000).astype(np.int32)
+    docs, prints = np.arange(10_000) * 3 - 500, rng.integers(0, 400_000, counts.sum()).astype(np.uint32)
+    columns = [5], [docs.tobytes()], [(4 * counts).astype(np.int64).tobytes()], [counts.tobytes()], [prints.tobytes()], [b""]
+    table = pa.table([pa.array(c, pa.binary() if i else pa.int32()) for i, c in enumerate(columns)], [c.split()[0] for c in similar_documents.PACKED.split(", ")])
+    tracemalloc.start()
+    found = similar_documents.repeated_in_part(table, 4)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 45 * len(prints)
+    times = Counter(prints.tolist())
+    expected = sorted((doc, 5 << 32 | x, times[x]) for doc, x in zip(np.repeat(docs, counts).tolist(), prints.tolist()) if times[x] > 1)
+    rows = []
+    for row in found.to_pylist():
+        own = np.repeat(np.frombuffer(row["docs"], np.int64), np.frombuffer(row["counts"], np.int32))
+        assert set(np.abs(own) % 4) == {row["part"]}
+        rows += zip(own.tolist(), np.frombuffer(row["shingles"], np.uint64).tolist(), np.frombuffer(row["times"], np.int32).tolist())
+    assert sorted(rows) == expected
+
+
+def test_few_candidates_are_joined_without_a_filter(spark, monkeypatch):
+    """A small table of candidates is sent to all tasks; a large one shuffles, after a filter, and gives the same rows."""
+    text = " ".join(f"w{i}" for i in range(40))
+    table = spark.createDataFrame([(1, text), (2, text + " end"), (3, "other words stand in this text")], "doc_id long, text string")
+    filtered, keep = [], similar_documents.by_likely_partner
+    monkeypatch.setattr(similar_documents, "by_likely_partner", lambda *args: filtered.append(args) or keep(*args))
+    for most, filters in ((similar_documents.BROADCAST_BYTES, 0), (0, 1)):
+        monkeypatch.setattr(similar_documents, "BROADCAST_BYTES", most)
+        found = similar_documents.similarity_components(table).collect()
+        assert {r.doc_id: r.component_id for r in found} == {1: 1, 2: 1, 3: 3}
+        assert len(filtered) == filters
